@@ -63,4 +63,4 @@ def test_stacked_fact_written_and_replaced(spark, sf001, scratch):
 
 def test_grain_filter_prunes_other_branches(spark, sf001):
     plan = R.report_customer_spend(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert "employee_id" not in plan and "store_id" not in plan
+    assert "Join" not in plan and "Union" not in plan and "Window" not in plan
