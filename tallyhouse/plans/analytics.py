@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CALENDAR, Calendar, as_date
-from tallyhouse.functions import line_amount, money_sum, month_start, round_money, sale_day, unit_sum
+from tallyhouse.functions import line_amount, money_sum, month_start, round_money, sale_day
 from tallyhouse.operators.joins import merge_with_precedence
 from tallyhouse.operators.lines import identified, place_at_store, sale_lines
 from tallyhouse.operators.ranking import count_beyond
@@ -296,13 +296,11 @@ def sales_rollup_type_category_product(spark, source_dir):
 
 def year_over_year(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     year = F.year("sold_at").alias("year")
-    per = lines.groupBy("product_id", year).agg(F.sum(line_amount()).alias("_raw"), F.count(F.lit(1)).alias("_n"))
+    per = lines.groupBy("product_id", year).agg(F.sum(line_amount()).alias("_raw"))
     per = per.join(products.select("product_id", "category_id"), "product_id")
 
     def year_amount(y):
-        total = round_money(F.sum(F.when(F.col("year") == y, F.col("_raw"))))
-        seen = F.sum(F.when(F.col("year") == y, F.col("_n")).otherwise(0))
-        return F.when(seen == 0, F.lit(0).cast(MONEY)).otherwise(total)
+        return F.coalesce(round_money(F.sum(F.when(F.col("year") == y, F.col("_raw")))), F.lit(0).cast(MONEY))
 
     cats = per.groupBy("category_id").agg(year_amount(2023).alias("amount_2023"), year_amount(2024).alias("amount_2024"))
     change = (F.col("amount_2024") - F.col("amount_2023")).cast(MONEY)
@@ -444,8 +442,8 @@ CATEGORY_YEAR_OVER_YEAR_SQL = f"""WITH {_L},
 y AS (SELECT p.category_id, year(l.sold_at) AS yr, l.unit_price * l.quantity AS amt
       FROM lines l JOIN products p ON l.product_id = p.product_id WHERE year(l.sold_at) IN (2023, 2024)),
 c AS (SELECT category_id,
-        CASE WHEN COUNT(*) FILTER (WHERE yr = 2023) = 0 THEN 0 ELSE ROUND(SUM(amt) FILTER (WHERE yr = 2023), 2) END::DECIMAL(18,2) AS amount_2023,
-        CASE WHEN COUNT(*) FILTER (WHERE yr = 2024) = 0 THEN 0 ELSE ROUND(SUM(amt) FILTER (WHERE yr = 2024), 2) END::DECIMAL(18,2) AS amount_2024
+        COALESCE(ROUND(SUM(amt) FILTER (WHERE yr = 2023), 2), 0)::DECIMAL(18,2) AS amount_2023,
+        COALESCE(ROUND(SUM(amt) FILTER (WHERE yr = 2024), 2), 0)::DECIMAL(18,2) AS amount_2024
       FROM y GROUP BY category_id)
 SELECT c.category_id, k.category_name, amount_2023, amount_2024, CAST(amount_2024 - amount_2023 AS DECIMAL(18,2)) AS change,
        CASE WHEN amount_2023 <> 0 THEN CAST(amount_2024 - amount_2023 AS DOUBLE) / CAST(amount_2023 AS DOUBLE) END AS growth
