@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.config import DEFAULT_CALENDAR, Calendar, as_date
+from tallyhouse.config import DEFAULT_CALENDAR, Calendar, as_date, work_root
 from tallyhouse.functions import line_amount, money_sum, month_start, round_money, sale_day
 from tallyhouse.operators.joins import merge_with_precedence
 from tallyhouse.operators.lines import identified, place_at_store, sale_lines
@@ -38,18 +38,15 @@ def _lines(src, columns, where: Column | None = None) -> DataFrame:
 # Store and state by month ----------------------------------------------------
 
 def store_month_sales(lines: DataFrame, employees: DataFrame) -> DataFrame:
+    """One pass: lines collapse to (employee, month, customer) totals, which
+    carry both the sums and the buyers, before meeting the employees."""
     month = month_start("sold_at").alias("month")
-    totals = lines.groupBy("employee_id", month).agg(
+    per = lines.groupBy("employee_id", month, "customer_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
         F.sum(line_amount()).alias("_raw"))
-    totals = place_at_store(totals, employees).groupBy("store_id", "month").agg(
+    return place_at_store(per, employees).groupBy("store_id", "month").agg(
         F.sum("_lines").alias("lines"), F.sum("_units").cast("bigint").alias("units"),
-        round_money(F.sum("_raw")).alias("amount"))
-    buyers = place_at_store(lines.select("employee_id", month, "customer_id").distinct(), employees)
-    buyers = buyers.select("store_id", "month", "customer_id").distinct().groupBy("store_id", "month").agg(
-        F.count(F.lit(1)).alias("buyers"))
-    return totals.join(buyers, ["store_id", "month"]).select(
-        "store_id", "month", "lines", "units", "amount", "buyers")
+        round_money(F.sum("_raw")).alias("amount"), F.count_distinct("customer_id").alias("buyers"))
 
 
 def monthly_sales_by_store(spark, source_dir):
@@ -86,6 +83,8 @@ def sales_by_state_month(spark, source_dir):
 def rank_employees_in_store(grain: DataFrame) -> DataFrame:
     """store_rank = 1 + employees of the store with a larger amount; null
     amounts rank after all others."""
+    work_root(grain.sparkSession)
+    grain = grain.checkpoint(eager=True)  # read three times below; one row per employee
     ranked = count_beyond(grain, "amount", ["store_id"], "above", out="_above")
     stats = grain.groupBy("store_id").agg(F.sum("amount").alias("_total"), F.count("amount").alias("_valued"))
     ranked = ranked.join(stats, "store_id", "left")
@@ -123,6 +122,8 @@ def top_products_per_category(spark, source_dir, k: int = 5):
 def spend_ranking(grain: DataFrame) -> DataFrame:
     """Customers by total spend with a shared rank for equal totals; null
     totals rank last.  Rows come ordered by spend, then id."""
+    work_root(grain.sparkSession)
+    grain = grain.checkpoint(eager=True)  # read three times below; one row per customer
     ranked = count_beyond(grain, "amount", (), "above", out="_above")
     valued = grain.select(F.count("amount")).scalar()
     rank = F.when(F.col("amount").isNull(), valued + 1).otherwise(F.col("_above") + 1)
@@ -143,6 +144,8 @@ def rfm(lines: DataFrame, as_of=None) -> DataFrame:
     per = identified(lines).groupBy("customer_id").agg(
         F.max(day).alias("last_day"), F.count_distinct(day).alias("frequency"), money_sum().alias("monetary"))
     per = per.withColumn("recency_days", F.datediff(_as_of(as_of), F.col("last_day")).cast("int"))
+    work_root(lines.sparkSession)
+    per = per.checkpoint(eager=True)  # one row per customer, read by every score below
     n = per.select(F.count(F.lit(1))).scalar()
     nulls_m = per.select(F.count_if(F.col("monetary").isNull())).scalar()
     scored = count_beyond(per, "recency_days", (), "above", out="_wr")
@@ -166,6 +169,8 @@ def customer_rfm(spark, source_dir, as_of=None):
 def cohort_retention(lines: DataFrame) -> DataFrame:
     month = month_start("sold_at")
     active = identified(lines).select("customer_id", month.alias("month")).distinct()
+    work_root(lines.sparkSession)
+    active = active.checkpoint(eager=True)  # one row per customer and month, read twice
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     months_after = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
@@ -219,16 +224,17 @@ def top_customers_per_month(spark, source_dir, k: int = 10):
 # Stores over time ----------------------------------------------------------------
 
 def hourly_traffic(lines: DataFrame, employees: DataFrame) -> DataFrame:
-    day = sale_day("sold_at")
-    weekday = (F.weekday(day) + 1).alias("weekday")
-    counts = lines.groupBy("employee_id", weekday, F.hour("sold_at").alias("hour")).agg(F.count(F.lit(1)).alias("_n"))
-    counts = place_at_store(counts, employees).groupBy("store_id", "weekday", "hour").agg(F.sum("_n").alias("lines"))
-    days = place_at_store(lines.select("employee_id", day.alias("day")).distinct(), employees)
-    days = days.select("store_id", "day").distinct().groupBy("store_id", (F.weekday("day") + 1).alias("weekday")).agg(
-        F.count(F.lit(1)).alias("_days"))
-    return counts.join(days, ["store_id", "weekday"]).select(
-        "store_id", F.col("weekday").cast("int"), F.col("hour").cast("int"), "lines",
-        (F.col("lines") / F.col("_days")).alias("avg_lines_per_day"))
+    """One pass: lines collapse to (store, day, hour) counts; the number of
+    active days per store and weekday comes from a window over those counts
+    (at most a few thousand rows per store and weekday)."""
+    per = lines.groupBy("employee_id", sale_day("sold_at").alias("day"), F.hour("sold_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    per = place_at_store(per, employees).groupBy("store_id", "day", "hour").agg(F.sum("_n").alias("_n"))
+    per = per.withColumn("weekday", (F.weekday("day") + 1).cast("int"))
+    days = F.size(F.collect_set("day").over(Window.partitionBy("store_id", "weekday")))
+    per = per.withColumn("_days", days)
+    return per.groupBy("store_id", "weekday", F.col("hour").cast("int").alias("hour")).agg(
+        F.sum("_n").alias("lines"), (F.sum("_n") / F.first("_days")).alias("avg_lines_per_day"))
 
 
 def store_hourly_traffic(spark, source_dir):

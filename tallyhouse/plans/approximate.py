@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.config import work_root
 from tallyhouse.functions import month_start
 from tallyhouse.operators.lines import place_at_store, sale_lines
 from tallyhouse.operators.ranking import count_beyond
@@ -56,8 +57,10 @@ def heavy_hitters(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counts are exact: a partial aggregate per product before the shuffle is
     as cheap as a sketch and leaves no error to bound."""
-    total = lines.select(F.count(F.lit(1))).scalar()
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    work_root(lines.sparkSession)
+    counts = counts.checkpoint(eager=True)  # one row per product; gives the total too
+    total = counts.select(F.sum("est_lines")).scalar()
     return counts.where(F.col("est_lines") >= F.lit(min_share) * total).select(
         "product_id", "est_lines", (F.col("est_lines") / total).cast("double").alias("share"))
 
@@ -76,7 +79,9 @@ def stratified_sample(lines: DataFrame, employees: DataFrame, fraction: float =
     their lines), then the candidates are ranked within the store with the
     range-partitioned `count_beyond`, so a huge store is spread over tasks.
     """
+    work_root(lines.sparkSession)
     placed = place_at_store(lines, employees).withColumn("_h", F.xxhash64(F.col("sale_id"), F.lit(seed)))
+    placed = placed.checkpoint(eager=True)  # read for sizes, candidates and the rare fallback
     sizes = placed.groupBy("store_id").agg(F.count(F.lit(1)).alias("_n"))
     need = F.ceil(F.col("_n") * F.lit(fraction)).cast("long")
     frac = F.least(F.lit(1.0), (need + 10 + 5 * F.sqrt(need.cast("double"))) / F.col("_n"))

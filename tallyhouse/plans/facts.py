@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import DEFAULT_CALENDAR, Calendar, stable_location, source_tag
+from tallyhouse.config import DEFAULT_CALENDAR, Calendar, source_tag, stable_location, work_root
 from tallyhouse.functions import (
     calendar_key,
     exact_calendar_key,
@@ -111,11 +111,20 @@ def source_lines(src, columns=LINE_COLUMNS) -> DataFrame:
 
 
 def lazy_fact(spark: SparkSession, source_dir: str, calendar: Calendar = DEFAULT_CALENDAR,
-              match: str = "day") -> DataFrame:
-    """The stacked fact as a plan over the source.  Filtering it on `grain`
-    prunes the other union branches, so a report only computes its grain."""
+              match: str = "day", staged: bool = False) -> DataFrame:
+    """The stacked fact as a plan over the source.
+
+    Filtering it on `grain` prunes the other union branches, so a report
+    only computes its grain.  Jobs that need every grain pass staged=True:
+    the deduplicated lines are then checkpointed once to the shared folder
+    and all five grains read them, instead of each grain shuffling the raw
+    sale records again."""
     src = open_source(spark, source_dir)
-    return fact_sales(source_lines(src), src.table("products"), src.table("employees"), calendar, match)
+    lines = source_lines(src)
+    if staged:
+        work_root(spark)
+        lines = lines.checkpoint(eager=True)
+    return fact_sales(lines, src.table("products"), src.table("employees"), calendar, match)
 
 
 # Query functions ---------------------------------------------------------
@@ -162,7 +171,7 @@ def load_fact_sales(spark, source_dir, target: str | None = None, calendar: Cale
     """Build the stacked fact and write it partitioned by grain, replacing
     any earlier fact table at `target`; returns the table as written."""
     target = target or stable_location(spark, "fact_sales", source_tag(source_dir))
-    fact = lazy_fact(spark, source_dir, calendar, "day")
+    fact = lazy_fact(spark, source_dir, calendar, "day", staged=True)
     fact.write.mode("overwrite").partitionBy("grain").parquet(target)
     written = spark.read.parquet(target)
     return written.select([c for c in fact.columns])

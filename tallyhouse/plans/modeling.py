@@ -25,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.config import work_root
 from tallyhouse.functions import fold_name, line_amount, product_type, sale_day
 from tallyhouse.operators.lines import identified, place_at_store, sale_lines
 from tallyhouse.sources import open_source
@@ -92,6 +93,8 @@ def customer_features(lines: DataFrame, products: DataFrame, as_of: dt.date | No
     base = people.groupBy("customer_id").agg(
         F.max(day).alias("last_day"), F.count_distinct(day).alias("frequency"),
         F.sum(line_amount()).alias("_spend"))
+    work_root(lines.sparkSession)
+    base = base.checkpoint(eager=True)  # one row per customer, read twice
     as_of_col = F.lit(as_of) if as_of else F.date_add(base.select(F.max("last_day")).scalar(), 1)
     typed = products.select("product_id", product_type("category_id").alias("type_id"))
     mix = people.groupBy("customer_id", "product_id").agg(F.sum(line_amount()).alias("_a")).join(

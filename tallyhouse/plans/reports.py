@@ -91,7 +91,7 @@ def report_customer_spend(spark, source_dir):
 
 
 def report_customer_spend_by_nulls(spark, source_dir):
-    return customer_spend(lazy_fact(spark, source_dir), by="nulls")
+    return customer_spend(lazy_fact(spark, source_dir, staged=True), by="nulls")
 
 
 def _dim_store(spark, source_dir):
@@ -103,7 +103,7 @@ def report_sales_by_employee_store(spark, source_dir):
 
 
 def report_sales_by_employee_store_by_nulls(spark, source_dir):
-    fact = lazy_fact(spark, source_dir, match="exact")
+    fact = lazy_fact(spark, source_dir, match="exact", staged=True)
     return sales_by_employee_store(fact, _dim_store(spark, source_dir), by="nulls")
 
 
