@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import DEFAULT_CALENDAR, Calendar, source_tag, stable_location
+from tallyhouse.config import DEFAULT_CALENDAR, Calendar, source_tag, stable_location, work_root
 from tallyhouse.functions import fold_name, is_midnight, month_start, parse_mdy, sale_day
 from tallyhouse.operators.lines import sale_lines
 from tallyhouse.operators.ranking import assign_identity
@@ -119,7 +119,9 @@ def late_lines(lines: DataFrame, allowed_delay: dt.timedelta = dt.timedelta(days
 
 def late_arriving_sales(spark, source_dir, allowed_delay: dt.timedelta = dt.timedelta(days=1)):
     src = open_source(spark, source_dir)
-    return late_lines(sale_lines(src.table("sale_records"), ["sold_at"]), allowed_delay)
+    work_root(spark)
+    lines = sale_lines(src.table("sale_records"), ["sold_at"]).checkpoint(eager=True)  # read by several branches
+    return late_lines(lines, allowed_delay)
 
 
 # Employee dates ------------------------------------------------------------
