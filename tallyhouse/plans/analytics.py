@@ -323,7 +323,7 @@ def category_year_over_year(spark, source_dir):
                           src.table("products"), src.table("categories"))
 
 
-# Reference SQL (DuckDB dialect) ------------------------------------------------
+# Equivalent SQL (DuckDB dialect) ------------------------------------------------
 
 _L = "lines AS (SELECT DISTINCT * FROM sale_records)"
 _PLACED = f"{_L}, placed AS (SELECT l.*, e.store_id FROM lines l JOIN employees e ON l.employee_id = e.employee_id)"

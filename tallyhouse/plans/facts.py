@@ -177,7 +177,7 @@ def load_fact_sales(spark, source_dir, target: str | None = None, calendar: Cale
     return written.select([c for c in fact.columns])
 
 
-# Reference SQL (DuckDB dialect) ----------------------------------------------
+# Equivalent SQL (DuckDB dialect) ----------------------------------------------
 # `lines` is the deduplicated sale table; copies of a sale_id are identical.
 
 LINES_CTE = "lines AS (SELECT DISTINCT * FROM sale_records)"

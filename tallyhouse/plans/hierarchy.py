@@ -38,7 +38,7 @@ def store_hierarchy_sales_rollup(spark, source_dir):
     return hierarchy_rollup(lines, src.table("employees"), hierarchy_roots(src.table("stores")))
 
 
-# Reference SQL (DuckDB dialect): a recursive walk, one step per row -----------
+# Equivalent SQL (DuckDB dialect): a recursive walk, one step per row -----------
 
 STORE_HIERARCHY_ROOTS_SQL = """
 WITH RECURSIVE walk(start, cur, depth, path) AS (

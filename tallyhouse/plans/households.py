@@ -35,7 +35,7 @@ def customer_household_clusters(spark, source_dir):
     return households(open_source(spark, source_dir).table("customers"))
 
 
-# Reference SQL (DuckDB dialect): label propagation to a fixed point ---------
+# Equivalent SQL (DuckDB dialect): label propagation to a fixed point ---------
 
 CUSTOMER_HOUSEHOLD_CLUSTERS_SQL = r"""
 WITH RECURSIVE ph AS (

@@ -179,7 +179,7 @@ def assign_sale_line_numbers(spark, source_dir, start: int = 1, step: int = 1):
     return assign_identity(lines, ["sold_at", "sale_id"], start, step).select("sale_id", "line_no")
 
 
-# Reference SQL (DuckDB dialect) --------------------------------------------
+# Equivalent SQL (DuckDB dialect) --------------------------------------------
 
 VALIDATE_SALE_RECORDS_SQL = """
 WITH counted AS (SELECT sale_id, any_value(customer_id) customer_id, any_value(product_id) product_id,

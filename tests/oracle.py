@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB query over the same parquet tables."""
+"""Compare a Spark result with an equivalent DuckDB query over the same parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Analytical reports against reference SQL."""
+"""Analytical reports against equivalent SQL."""
 
 import datetime as dt
 

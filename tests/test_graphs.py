@@ -1,4 +1,4 @@
-"""Store hierarchy and households: reference SQL and brute-force checks."""
+"""Store hierarchy and households: equivalent SQL and brute-force checks."""
 
 import pytest
 

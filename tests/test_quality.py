@@ -1,4 +1,4 @@
-"""Data-quality jobs against reference SQL."""
+"""Data-quality jobs against equivalent SQL."""
 
 import datetime as dt
 

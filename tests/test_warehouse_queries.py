@@ -1,4 +1,4 @@
-"""Dimensions, fact grains and management reports against reference SQL."""
+"""Dimensions, fact grains and management reports against equivalent SQL."""
 
 import datetime as dt
 
