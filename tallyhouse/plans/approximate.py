@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +102,3 @@ def sample_sales_per_store(spark, source_dir, fraction: float = 0.01, seed: int
     src = open_source(spark, source_dir)
     lines = sale_lines(src.table("sale_records"))
     return stratified_sample(lines, src.table("employees"), fraction, seed)
-
-
-def required_sample_size(n: int, fraction: float = 0.01) -> int:
-    return math.ceil(n * fraction)

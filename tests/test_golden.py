@@ -95,3 +95,12 @@ def test_report_5_both_modes(spark, golden):
            (dt.date(2023, 6, 15), D("10.00"), str(B), 200)]
     assert bag(reports.report_last_purchase_recency(spark, golden, as_of=AS_OF)) == Counter(day)
     assert bag(reports.report_last_purchase_recency_exact(spark, golden, as_of=AS_OF)) == Counter(day[:2])
+
+
+def test_calendar_lookup_keeps_misses(spark):
+    from tallyhouse.config import Calendar
+    from tallyhouse.operators.joins import lookup_date_key
+    cal = dimensions.dim_date(spark, Calendar(dt.date(2024, 2, 28), dt.date(2024, 3, 1)))
+    days = spark.createDataFrame([(dt.date(2024, 2, 29),), (dt.date(2024, 3, 2),)], "day date")
+    got = {r["day"]: r["date_key"] for r in lookup_date_key(days, cal, "day").collect()}
+    assert got == {dt.date(2024, 2, 29): 20240229, dt.date(2024, 3, 2): None}
