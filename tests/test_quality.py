@@ -49,7 +49,7 @@ def test_parse_mdy_never_reads_day_first(spark):
 def test_running_max_recurses_over_buckets(spark):
     rows = [(i, (i * 7919) % 1000) for i in range(1, 3001)]
     df = spark.createDataFrame(rows, "k long, v long")
-    got = {r["k"]: r["hw"] for r in running_max_before(df, "k", "v", "hw", bucket_size=16).collect()}
+    got = {r["k"]: r["hw"] for r in running_max_before(df, "k", "v", "hw", bucket_bits=3).collect()}
     best = None
     for k, v in rows:
         assert got[k] == best
