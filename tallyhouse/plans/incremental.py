@@ -22,8 +22,9 @@ TOTALS_SCHEMA = T.StructType([
 IDS_SCHEMA = T.StructType([T.StructField("sale_id", T.LongType())])
 
 
-def sales_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/sale_records", "sale_id", SALE_SCHEMA, range_bucket("sale_id", SALE_ID_BUCKET))
+def sales_table(spark: SparkSession, root: str, ledger: BatchLedger) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/sale_records", "sale_id", SALE_SCHEMA, range_bucket("sale_id", SALE_ID_BUCKET),
+                      ledger, "sale_records")
 
 
 def merge_sale_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], root: str) -> DataFrame:
@@ -33,16 +34,13 @@ def merge_sale_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFra
     first unmerged batch; re-merging the same rows replaces them, so nothing
     is doubled either way."""
     ledger = BatchLedger(spark, root)
-    table = sales_table(spark, root)
-    done = ledger.committed()
+    table = sales_table(spark, root, ledger)
     for number, batch in batches:
-        if number in done:
+        if number in ledger.committed():
             continue
         rows = batch.select([f.name for f in SALE_SCHEMA.fields]).dropDuplicates(["sale_id"])
-        table.upsert(rows, number, done)
-        ledger.commit(number)
-        done = done + [number]
-    return table.read(done)
+        ledger.commit(number, {"tables": {table.name: table.upsert(rows, number)}})
+    return table.read()
 
 
 def _add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -58,20 +56,21 @@ def apply_product_batches(spark: SparkSession, batches: Iterable[tuple[int, Data
     arriving in a later batch is not counted again.  Totals keep the exact
     sum and are rounded to cents only when read."""
     ledger = BatchLedger(spark, root)
-    totals = KeyedTable(spark, f"{root}/totals", "product_id", TOTALS_SCHEMA, hash_bucket("product_id", 16))
-    applied = KeyedTable(spark, f"{root}/applied_ids", "sale_id", IDS_SCHEMA, range_bucket("sale_id", SALE_ID_BUCKET))
-    done = ledger.committed()
+    totals = KeyedTable(spark, f"{root}/totals", "product_id", TOTALS_SCHEMA, hash_bucket("product_id", 16),
+                        ledger, "totals")
+    applied = KeyedTable(spark, f"{root}/applied_ids", "sale_id", IDS_SCHEMA, range_bucket("sale_id", SALE_ID_BUCKET),
+                         ledger, "applied_ids")
     for number, batch in batches:
-        if number in done:
+        if number in ledger.committed():
             continue
-        lines = batch.select("sale_id", "product_id", "quantity", "unit_price").dropDuplicates(["sale_id"])
-        seen = applied.read(done, applied.touched(lines))
+        lines = batch.select("sale_id", "product_id", "quantity", "unit_price").dropDuplicates(["sale_id"]).persist()
+        seen = applied.read(applied.touched(lines))
         fresh = lines.join(seen, "sale_id", "left_anti")
         agg = fresh.join(products.select("product_id"), "product_id", "left_semi").groupBy("product_id").agg(
             F.sum("quantity").alias("quantity"), F.sum(line_amount()).alias("raw_amount"))
-        totals.upsert(agg, number, done, combine=_add_totals)
-        applied.upsert(fresh.select("sale_id"), number, done)
-        ledger.commit(number)
-        done = done + [number]
-    return totals.read(done).select(
+        wrote = {totals.name: totals.upsert(agg, number, combine=_add_totals),
+                 applied.name: applied.upsert(fresh.select("sale_id"), number)}
+        lines.unpersist()
+        ledger.commit(number, {"tables": wrote})
+    return totals.read().select(
         "product_id", F.col("quantity").cast("bigint").alias("quantity"), round_money(F.col("raw_amount")).alias("amount"))

@@ -2,17 +2,19 @@
 
 A `KeyedTable` is split into buckets (a range of sale ids, or a hash of the
 key).  Merging a batch rewrites only the buckets the batch touches, into a
-new version folder; a `BatchLedger` entry written last makes that version
-visible.  A batch that stopped half-way left no ledger entry, so its files
-are ignored and the batch is simply run again under the same number.
+folder for that batch number.  The job then records the batch in its
+`BatchLedger`, together with the buckets each table wrote; that entry,
+written last, is what makes the new bucket versions visible.  A batch that
+stopped half-way left no ledger entry, so its files are ignored and the
+batch is simply run again under the same number.
 
-Layout: <root>/data/v=<batch>/_bucket=<b>/...  and  <root>/manifest/v=<batch>/
-(which buckets the version wrote).  The ledger lives in <ledger>/_committed.
+Layout: <table root>/data/v=<batch>/_bucket=<b>/...  and  <ledger root>/_committed/batch=<n>/.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,36 +24,46 @@ from pyspark.sql.utils import AnalysisException
 
 
 class BatchLedger:
-    """Which batches of a job are committed, with optional per-batch notes."""
+    """Which batches of a job are committed, with a JSON note per batch
+    (the buckets each table wrote, and any carried values)."""
 
     SCHEMA = "committed_at timestamp_ntz, note string, batch long"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_committed"
-        self._notes: dict[int, str | None] | None = None
+        self._notes: dict[int, dict] | None = None
 
-    def _load(self) -> dict[int, str | None]:
+    def _load(self) -> dict[int, dict]:
         """Read the ledger once per process; later commits are tracked here."""
         if self._notes is None:
             try:
                 rows = self.spark.read.schema(self.SCHEMA).parquet(self.path).select("batch", "note").collect()
             except AnalysisException:
                 rows = []
-            self._notes = {r["batch"]: r["note"] for r in rows}
+            self._notes = {r["batch"]: json.loads(r["note"] or "{}") for r in rows}
         return self._notes
 
     def committed(self) -> list[int]:
         return sorted(self._load())
 
-    def note(self, batch: int) -> str | None:
-        return self._load().get(batch)
+    def note(self, batch: int) -> dict:
+        return self._load().get(batch, {})
 
-    def commit(self, batch: int, note: str | None = None) -> None:
-        row = [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)]
+    def commit(self, batch: int, note: dict | None = None) -> None:
+        text = json.dumps(note or {})
+        row = [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), text)]
         (self.spark.createDataFrame(row, "committed_at timestamp_ntz, note string")
          .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={batch}"))
-        self._load()[batch] = note
+        self._load()[batch] = note or {}
+
+    def versions(self, table: str) -> dict[int, int]:
+        """bucket -> latest committed batch that wrote it, for one table."""
+        latest: dict[int, int] = {}
+        for batch in self.committed():
+            for b in self.note(batch).get("tables", {}).get(table, []):
+                latest[b] = batch
+        return latest
 
 
 def range_bucket(col: str, width: int) -> Callable[[], Column]:
@@ -65,58 +77,48 @@ def hash_bucket(cols, buckets: int) -> Callable[[], Column]:
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, key, schema: T.StructType,
-                 bucket: Callable[[], Column]):
+                 bucket: Callable[[], Column], ledger: BatchLedger, name: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
         self.schema = schema
         self.bucket = bucket
+        self.ledger = ledger
+        self.name = name
 
-    def _latest(self, visible: list[int], buckets: list[int] | None) -> list[tuple[int, int]]:
-        if not visible:
-            return []
-        try:
-            man = self.spark.read.schema("_bucket long, v long").parquet(f"{self.root}/manifest")
-        except AnalysisException:
-            return []
-        man = man.where(F.col("v").isin(visible))
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows as of the committed batches (optionally some buckets)."""
+        latest = self.ledger.versions(self.name)
         if buckets is not None:
-            man = man.where(F.col("_bucket").isin(buckets))
-        rows = man.groupBy("_bucket").agg(F.max("v").alias("v")).collect()
-        return [(r["v"], r["_bucket"]) for r in rows]
-
-    def read(self, visible: list[int], buckets: list[int] | None = None) -> DataFrame:
-        """Current rows as of the visible (committed) batches."""
-        latest = self._latest(visible, buckets)
+            wanted = set(buckets)
+            latest = {b: v for b, v in latest.items() if b in wanted}
         if not latest:
             return self.spark.createDataFrame([], self.schema)
         data = f"{self.root}/data"
-        paths = [f"{data}/v={v}/_bucket={b}" for v, b in latest]
+        paths = [f"{data}/v={v}/_bucket={b}" for b, v in sorted(latest.items())]
         df = self.spark.read.schema(self.schema).option("basePath", data).parquet(*paths)
         return df.select([f.name for f in self.schema.fields])
 
     def touched(self, rows: DataFrame) -> list[int]:
         """Buckets a batch touches (one small row per bucket)."""
-        return [r[0] for r in rows.select(self.bucket().alias("_b")).distinct().collect()]
+        return sorted(r[0] for r in rows.select(self.bucket().alias("_b")).distinct().collect())
 
-    def write_version(self, rows: DataFrame, version: int, buckets: list[int]) -> None:
-        """Write whole buckets as version `version` (replacing a failed try)."""
-        out = rows.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn("_bucket", self.bucket())
-        out.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/data/v={version}")
-        man = self.spark.createDataFrame([(b,) for b in buckets], "_bucket long")
-        man.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/v={version}")
-
-    def upsert(self, batch: DataFrame, version: int, visible: list[int],
-               combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+    def upsert(self, batch: DataFrame, version: int,
+               combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> list[int]:
         """Rows of `batch` replace stored rows with the same key; with
-        `combine(old, new)` the two are merged instead (e.g. totals added)."""
+        `combine(old, new)` the two are merged instead (e.g. totals added).
+        Writes whole buckets under `version` and returns the buckets, which
+        the caller records in the ledger to make them visible."""
         buckets = self.touched(batch)
         if not buckets:
-            return
-        old = self.read(visible, buckets)
+            return []
+        old = self.read(buckets)
         if combine is None:
             merged = old.join(batch.select(*self.key).distinct(), self.key, "left_anti").unionByName(
                 batch.select(old.columns))
         else:
             merged = combine(old, batch)
-        self.write_version(merged, version, buckets)
+        out = merged.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn(
+            "_bucket", self.bucket())
+        out.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/data/v={version}")
+        return buckets
