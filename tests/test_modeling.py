@@ -3,7 +3,6 @@ invariants."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lines import sale_lines

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import assign_identity, count_beyond
 from tallyhouse.operators.sequential import running_max_before
