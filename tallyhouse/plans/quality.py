@@ -20,26 +20,40 @@ SALE_COLUMNS = [f.name for f in SOURCE_SCHEMAS["sale_records"].fields]
 
 # Sale validation -----------------------------------------------------------
 
-def _known(df: DataFrame, keys: DataFrame, col: str, flag: str) -> DataFrame:
-    return df.join(keys.select(col).distinct().withColumn(flag, F.lit(True)), col, "left")
+BROADCAST_KEY_LIMIT = 1_000_000  # missing keys up to this count are broadcast
+
+
+def _flag_unknown(df: DataFrame, parent: DataFrame, col: str, flag: str) -> DataFrame:
+    """Adds `flag`: the line's `col` is null or missing from `parent`.
+
+    The missing keys are found among the lines' distinct keys first and
+    materialised.  When their count is within BROADCAST_KEY_LIMIT they are
+    broadcast, so the lines are not shuffled for this lookup; beyond it the
+    lookup is an ordinary shuffle join."""
+    work_root(df.sparkSession)
+    missing = (df.select(col).distinct().join(parent.select(col), col, "left_anti")
+               .withColumn("_m", F.lit(True)).checkpoint(eager=True))
+    small = missing.count() <= BROADCAST_KEY_LIMIT
+    out = df.join(F.broadcast(missing) if small else missing, col, "left")
+    return out.withColumn(flag, F.col("_m").isNotNull() | F.col(col).isNull()).drop("_m")
 
 
 def sale_status(lines: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame,
                 calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The first rule each (deduplicated) line breaks, or 'accepted'."""
-    df = _known(lines, customers, "customer_id", "_kc")
-    df = _known(df, products, "product_id", "_kp")
-    df = _known(df, employees, "employee_id", "_ke")
+    df = _flag_unknown(lines, customers, "customer_id", "_uc")
+    df = _flag_unknown(df, products, "product_id", "_up")
+    df = _flag_unknown(df, employees, "employee_id", "_ue")
     day = sale_day("sold_at")
     status = (
         F.when(F.col("quantity").isNull() | F.col("unit_price").isNull(), "null_value")
-        .when(F.col("_kc").isNull(), "unknown_customer")
-        .when(F.col("_kp").isNull(), "unknown_product")
-        .when(F.col("_ke").isNull(), "unknown_employee")
+        .when(F.col("_uc"), "unknown_customer")
+        .when(F.col("_up"), "unknown_product")
+        .when(F.col("_ue"), "unknown_employee")
         .when(~day.between(F.lit(calendar.start), F.lit(calendar.end)), "outside_calendar")
         .otherwise("accepted")
     )
-    return df.withColumn("status", status).drop("_kc", "_kp", "_ke")
+    return df.withColumn("status", status).drop("_uc", "_up", "_ue")
 
 
 def split_sale_records(sale_records: DataFrame, customers: DataFrame, products: DataFrame,
@@ -50,8 +64,9 @@ def split_sale_records(sale_records: DataFrame, customers: DataFrame, products:
     and each further copy is quarantined as 'duplicate'.
     """
     others = [c for c in SALE_COLUMNS if c != "sale_id"]
+    work_root(sale_records.sparkSession)
     counted = sale_records.groupBy("sale_id").agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies"))
+        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
     judged = sale_status(counted, customers, products, employees, calendar)
     accepted = judged.where(F.col("status") == "accepted").select(*SALE_COLUMNS)
     rejected = judged.where(F.col("status") != "accepted").select(*SALE_COLUMNS, "status")
