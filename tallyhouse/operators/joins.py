@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.config import work_root
+
 
 def merge_with_precedence(primary: DataFrame, fallback: DataFrame, key) -> DataFrame:
     """Every primary row, plus the fallback rows whose key the primary lacks."""
@@ -31,3 +33,19 @@ def lookup_date_key(df: DataFrame, dim_date: DataFrame, day_col: str, out: str =
     broadcast."""
     cal = F.broadcast(dim_date.select(F.col("date").alias("_d"), F.col("date_key").alias(out)))
     return df.join(cal, F.col(day_col) == F.col("_d"), "left").drop("_d")
+
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_small(df: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join to a side that is usually small, broadcasting it only after
+    checking its size.
+
+    `small` is materialised in the shared checkpoint folder and counted; up
+    to `limit` rows it is broadcast (the big side is not shuffled), beyond
+    that the join is an ordinary shuffle join."""
+    work_root(df.sparkSession)
+    side = small.checkpoint(eager=True)
+    fits = side.count() <= limit
+    return df.join(F.broadcast(side) if fits else side, on, how)

@@ -30,11 +30,15 @@ LINE_COLUMNS = ["sale_id", "customer_id", "product_id", "employee_id", "sold_at"
 
 
 def fact_product(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Units and amount per product known to the catalogue."""
+    """Units and amount per product known to the catalogue.
+
+    The catalogue is joined after aggregating (an inner join to its distinct
+    ids, which the optimizer keeps above the aggregate), so the lines are
+    never shuffled by product, whose popular ids are heavily skewed."""
     per_product = lines.groupBy("product_id").agg(
         unit_sum().alias("quantity"), money_sum().alias("amount")
     )
-    return per_product.join(products.select("product_id"), "product_id", "left_semi")
+    return per_product.join(products.select("product_id").distinct(), "product_id", "inner")
 
 
 def fact_customer(lines: DataFrame) -> DataFrame:

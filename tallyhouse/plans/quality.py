@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CALENDAR, Calendar, source_tag, stable_location, work_root
 from tallyhouse.functions import fold_name, is_midnight, month_start, parse_mdy, sale_day
+from tallyhouse.operators.joins import join_small
 from tallyhouse.operators.lines import sale_lines
 from tallyhouse.operators.ranking import assign_identity
 from tallyhouse.operators.sequential import running_max_before
@@ -20,21 +21,14 @@ SALE_COLUMNS = [f.name for f in SOURCE_SCHEMAS["sale_records"].fields]
 
 # Sale validation -----------------------------------------------------------
 
-BROADCAST_KEY_LIMIT = 1_000_000  # missing keys up to this count are broadcast
-
-
 def _flag_unknown(df: DataFrame, parent: DataFrame, col: str, flag: str) -> DataFrame:
     """Adds `flag`: the line's `col` is null or missing from `parent`.
 
-    The missing keys are found among the lines' distinct keys first and
-    materialised.  When their count is within BROADCAST_KEY_LIMIT they are
-    broadcast, so the lines are not shuffled for this lookup; beyond it the
-    lookup is an ordinary shuffle join."""
-    work_root(df.sparkSession)
-    missing = (df.select(col).distinct().join(parent.select(col), col, "left_anti")
-               .withColumn("_m", F.lit(True)).checkpoint(eager=True))
-    small = missing.count() <= BROADCAST_KEY_LIMIT
-    out = df.join(F.broadcast(missing) if small else missing, col, "left")
+    The missing keys are found among the lines' distinct keys first; that
+    set is usually tiny, so `join_small` broadcasts it after checking its
+    size and the lines are not shuffled for this lookup."""
+    missing = df.select(col).distinct().join(parent.select(col), col, "left_anti").withColumn("_m", F.lit(True))
+    out = join_small(df, missing, col, "left")
     return out.withColumn(flag, F.col("_m").isNotNull() | F.col(col).isNull()).drop("_m")
 
 
@@ -160,7 +154,7 @@ def lines_after_exit(lines: DataFrame, employees: DataFrame) -> DataFrame:
     """Lines credited to an employee on a day after the employee's exit date."""
     exits = employee_dates(employees).where(F.col("left_on").isNotNull()).select("employee_id", "left_on")
     day = sale_day("sold_at")
-    joined = lines.select("sale_id", "employee_id", "sold_at").join(exits, "employee_id")
+    joined = join_small(lines.select("sale_id", "employee_id", "sold_at"), exits, "employee_id")
     return joined.where(day > F.col("left_on")).select(
         "sale_id", "employee_id", "left_on", "sold_at", F.datediff(day, F.col("left_on")).cast("int").alias("days_after"))
 
