@@ -1,8 +1,8 @@
 """Iterative graph algorithms written as DataFrame joins.
 
-Each round is a join and an aggregate; the state is checkpointed to the
-shared checkpoint folder every round so the lineage stays short and a lost
-executor only recomputes the last round.
+Each round is a join and an aggregate; the state is written to the shared
+work folder every round so the lineage stays short and a lost executor only
+recomputes the last round.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.config import work_root
+from tallyhouse.config import new_location, work_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def resolve_chains(nodes: DataFrame, node: str = "node", parent: str = "parent", max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
     """Follow parent links from every node to the end of its chain.
 
     Returns node, kind ('root' when its own parent is null, 'ok' when the
@@ -46,7 +46,7 @@ def resolve_chains(nodes: DataFrame, node: str = "node", parent: str = "parent",
         "n", "_term", "ptr", "dist", F.col("_tk").alias("end_kind"))
     state = _cut(state)
     resolved = state.where(F.col("end_kind").isNotNull()).count()
-    for _ in range(max_rounds):
+    while True:
         nxt = state.alias("s").join(
             state.select(F.col("n").alias("_j"), F.col("ptr").alias("_jptr"), F.col("dist").alias("_jdist")),
             F.col("s.ptr") == F.col("_j"), "left")
@@ -73,29 +73,54 @@ def resolve_chains(nodes: DataFrame, node: str = "node", parent: str = "parent",
         F.when(done, F.col("dist")).cast("int").alias("depth"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's connected component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest node id of each node's connected component, as (node, label).
 
-    nodes: column `node` (long).  edges: columns `a`, `b` (undirected).
-    Min-label propagation with pointer jumping: every round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label.  Labels only shrink and stay inside the component, and a round
-    with no change means every component carries its minimum.
+    nodes: column `node`.  edges: columns `a`, `b` (undirected; loops, repeats
+    and nulls are ignored; both ends should be among the nodes).
+
+    Alternates two re-linking steps until the links stop changing.  The large
+    star links every larger neighbour of a node to the smallest id near it;
+    the small star does the same for the smaller neighbours.  Every component
+    ends as a star around its smallest id, in a number of rounds that grows
+    with the logarithm of the component's size, however badly its ids lie.
+    Each round is written to the shared work folder and read back, so neither
+    the plan nor the memory of the driver grows with the rounds.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = _cut(both.where(F.col("a") != F.col("b")).distinct())
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        nbr_min = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(
-            F.col("a").alias("node")).agg(F.min("label").alias("_m"))
-        best = labels.join(nbr_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("_m", "label")).alias("label"))
-        jumped = best.alias("x").join(
-            best.select(F.col("node").alias("_l"), F.col("label").alias("_ll")), F.col("x.label") == F.col("_l"), "left")
-        new = _cut(jumped.select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    spark = edges.sparkSession
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links, mark = _stored(spark, links)
+    while mark[0]:
+        links, now = _stored(spark, _small_star(_large_star(links)))
+        if now == mark:
+            break
+        mark = now
+    ids = nodes.select("node").distinct()
+    return ids.join(links.select(F.col("a").alias("node"), F.col("b").alias("_low")), "node", "left").select(
+        "node", F.coalesce("_low", "node").alias("label"))
+
+
+def _stored(spark, links: DataFrame):
+    """The links written and read back, with their count and checksum."""
+    path = new_location(spark, "components")
+    links.write.parquet(path)
+    back = spark.read.parquet(path)
+    row = back.agg(F.count("*"), F.expr("sum(cast(xxhash64(a, b) as decimal(38, 0)))")).first()
+    return back, (row[0], row[1])
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every neighbour above a node moves to the lowest id around that node."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("_low"))
+    return links.select(F.col("b").alias("_at"), F.col("a").alias("_up")).join(
+        low, F.col("_at") == F.col("a")).select(F.col("_up").alias("a"), F.col("_low").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """A node and its neighbours below it move to the lowest of them."""
+    low = links.groupBy("a").agg(F.min("b").alias("_low"))
+    moved = links.join(low, "a").where(F.col("b") != F.col("_low")).select(
+        F.col("b").alias("a"), F.col("_low").alias("b"))
+    return moved.unionByName(low.select("a", F.col("_low").alias("b"))).distinct()

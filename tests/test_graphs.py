@@ -44,6 +44,14 @@ def test_components_on_a_path_and_star(spark):
     assert got[500] == 500
 
 
+@pytest.mark.parametrize("n", [24, 3000])
+def test_components_of_a_chain_whose_ids_lie_badly(spark, n):
+    ids = [1, *range(n, 1, -1)]
+    lab = connected_components(spark.range(1, n + 1).withColumnRenamed("id", "node"),
+                               spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
+    assert [tuple(r) for r in lab.groupBy("label").count().collect()] == [(1, n)]
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_households_against_sql(spark, data_root, sf):
     src = f"{data_root}/{sf}"
