@@ -181,3 +181,10 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents in which no benchmark passage was found."""
+    rows, spans = contaminated_spans(docs, items)
+    found = rows.join(spans.select("row").distinct(), "row", "left_semi").select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

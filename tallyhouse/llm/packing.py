@@ -170,7 +170,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
             length = np.minimum(sizes[rows] - start, capacity)
             yield pa.RecordBatch.from_arrays([
                 doc_ids.take(pa.array(rows)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
-                binary_column(ids, np.concatenate([[0], np.cumsum(length)])),
+                binary_column(ids.astype("<u4"), np.concatenate([[0], np.cumsum(length)])),
             ], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

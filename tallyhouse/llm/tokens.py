@@ -24,6 +24,8 @@ from tallyhouse.config import new_location
 from tallyhouse.llm.arrow import binary_column, ragged, text_slices, values_of
 
 END_ID = 1
+# Larger slices repeat more of their pieces.
+TOKEN_SLICE_BYTES = 8 << 20
 VOCABULARY = "word_bpe_49k.json"
 
 _BLANK = np.isin(np.arange(256), [9, 10, 13, 32])
@@ -55,6 +57,7 @@ class PieceEncoder:
         if not drops_space or rules["model"].get("end_of_word_suffix") != "</w>":
             raise ValueError("the vocabulary must split words at white space and mark their ends")
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() < 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
         self.remember = remember
 
@@ -64,17 +67,17 @@ class PieceEncoder:
         for piece in pieces:
             word = piece.strip(" \n\t\r")
             if word.isascii() and word.isalpha():
-                out[piece] = np.array([t.id for t in model.tokenize(word.lower())], "<u4").tobytes()
+                out[piece] = np.array([t.id for t in model.tokenize(word.lower())], self.kind).tobytes()
             else:
                 rest.append(piece)
         for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            out[piece] = np.array(found.ids, "<u4").tobytes()
+            out[piece] = np.array(found.ids, self.kind).tobytes()
         return out
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and how many each text has."""
         if not len(data):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+            return np.zeros(0, self.kind), np.zeros(len(offsets) - 1, np.int64)
         cut = _BLANK[data]
         cut[1:] |= _STOP[data[1:]] & _PLAIN[data[:-1]]
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -86,8 +89,8 @@ class PieceEncoder:
         codes = [new[p] if p in new else self.known[p] for p in distinct]
         if len(self.known) + len(new) <= self.remember:
             self.known.update(new)
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        flat = np.frombuffer(b"".join(codes), "<u4")
+        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // np.dtype(self.kind).itemsize
+        flat = np.frombuffer(b"".join(codes), self.kind)
         which = pieces.indices.to_numpy()
         each = lengths[which]
         ids = flat[ragged((np.cumsum(lengths) - lengths)[which], each)]
@@ -109,7 +112,7 @@ def encoder(vocabulary: str) -> PieceEncoder:
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with the end id after each document, and the new offsets."""
     offsets = np.concatenate([[0], np.cumsum(counts + 1)])
-    out = np.full(offsets[-1], end_id, np.uint32)
+    out = np.full(offsets[-1], end_id, ids.dtype)
     keep = np.ones(offsets[-1], bool)
     keep[offsets[1:] - 1] = False
     out[keep] = ids
@@ -120,7 +123,7 @@ def token_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: in
     """(documents' ids, all token ids, offsets) for runs of documents."""
     encode = encoder(vocabulary)
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(1)):
+        for row, end, data, offsets in text_slices(batch.column(1), TOKEN_SLICE_BYTES):
             ids, counts = encode(data, offsets)
             yield batch.column(0).slice(row, end - row), *with_end(ids, counts, end_id)
 
@@ -132,8 +135,9 @@ def read_vocabulary(path: str) -> str:
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids): each document's ids as little-endian unsigned 32-bit integers, with the end id.
+    """(doc_id, ids): each document's ids with the end id, as little-endian unsigned integers.
 
+    They take two bytes each if the vocabulary has fewer than 65,536 ids, else four.
     A null or empty text has the end id only.  Repeated rows stay repeated.
     """
     def encode(batches):
@@ -174,12 +178,12 @@ def unpack_numbers(control: np.ndarray, control_offsets: np.ndarray, data: np.nd
 
 # Token files ---------------------------------------------------------------
 
-def id_ranks(tokens: DataFrame) -> np.ndarray:
+def id_ranks(tokens: DataFrame, kind: str) -> np.ndarray:
     """All ids from most to least frequent, ties by id.  As long as the vocabulary in use, whatever the corpus."""
     def count(batches):
         seen = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(values_of(batch.column(0), "<u4")[0])
+            found = np.bincount(values_of(batch.column(0), kind)[0])
             if len(found) > len(seen):
                 seen, found = found, seen
             seen[:len(found)] += found
@@ -190,7 +194,7 @@ def id_ranks(tokens: DataFrame) -> np.ndarray:
     return found.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.uint32)
 
 
-def write_tokens(tokens: DataFrame, path: str) -> np.ndarray:
+def write_tokens(tokens: DataFrame, path: str, kind: str) -> np.ndarray:
     """Writes (doc_id, ids) as token files in ascending doc_id order and returns the ids by rank.
 
     Each row of the files has a document's id, its number of tokens, control
@@ -198,14 +202,14 @@ def write_tokens(tokens: DataFrame, path: str) -> np.ndarray:
     order, and the tokens of that file before it.  Documents without an id
     come first; equal ones are ordered by their tokens.
     """
-    ranked = id_ranks(tokens)
+    ranked = id_ranks(tokens, kind)
     rank_of = np.zeros(int(ranked.max()) + 1 if len(ranked) else 1, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
 
     def pack(batches):
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids, offsets = values_of(batch.column(1), "<u4")
+            ids, offsets = values_of(batch.column(1), kind)
             control, control_offsets, data, data_offsets = pack_numbers(rank_of[ids], offsets)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.full(len(batch), part, np.int32)), pa.array(before + offsets[:-1]), batch.column(0),
@@ -243,7 +247,7 @@ def store_tokens(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> tupl
     spark = docs.sparkSession
     staged, path = new_location(spark, "tokens-staged"), new_location(spark, "tokens")
     tokenize(docs, vocabulary, end_id).write.option("compression", "zstd").parquet(staged)
-    return path, write_tokens(spark.read.schema("doc_id long, ids binary").parquet(staged), path)
+    return path, write_tokens(spark.read.schema("doc_id long, ids binary").parquet(staged), path, encoder(vocabulary).kind)
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
