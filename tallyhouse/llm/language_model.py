@@ -26,9 +26,9 @@ from tallyhouse.llm.arrow import SPACES, lower, ragged, text_slices, word_hashes
 DEPTH = 5
 # A context must make up this share of the training text, so the tree has at most DEPTH / LEAST_SHARE contexts.
 LEAST_SHARE = 1e-6
-LEAST_COUNT = 4
+LEAST_COUNT = 2
 # Natural-log likelihood that a context must gain for each symbol it distinguishes.
-LEAST_GAIN = 1.5
+LEAST_GAIN = 0.5
 # Words that make up at least this share of the training tokens are looked up in place.
 FREQUENT = 1 / (1 << 20)
 END_WORD = np.uint64(1)  # stands for a text's end among the words
