@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import new_location
@@ -36,6 +36,8 @@ LEAF = 16
 LEADERS = 4
 # Counters of how common shingles are.  They only order shingles, so a fixed number serves a corpus of any size.
 COUNTERS = 1 << 18
+# Bits of the filter that picks the sets to compare.
+FILTER_BITS = 1 << 25
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,32 +72,54 @@ def _each_set(batches):
             yield batch.column(0).slice(row, end - row), keys, hashes, cuts
 
 
+def _group_counts(hashes: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Each set as a point: how many of its shingles fall into each group."""
+    n = len(cuts) - 1
+    groups = np.repeat(np.arange(n) * GROUPS, np.diff(cuts)) + (hashes >> np.uint64(40)).astype(np.int64) % GROUPS
+    return binary_column(np.bincount(groups, minlength=n * GROUPS).astype("<u4"), np.arange(n + 1) * GROUPS)
+
+
 def _describe(batches):
-    """A row for each document; the shingles of a set go with its first document in the task."""
-    seen: set[int] = set()
+    """A row for each document; the task's last row counts its shingles instead."""
+    names = ["doc_id", "n_shingles", "key", "common"]
+    common = np.zeros(COUNTERS, np.int64)
     for doc_ids, keys, hashes, cuts in _each_set(batches):
-        sizes = np.diff(cuts)
-        text = np.repeat(np.arange(len(sizes)), sizes)
-        groups = (hashes >> np.uint64(40)).astype(np.int64) % GROUPS
-        counts = np.bincount(text * GROUPS + groups, minlength=len(sizes) * GROUPS).astype("<u4")
-        first = np.array([k not in seen and not seen.add(k) for k in keys.tolist()], bool) & (sizes > 0)
-        blank = pa.array(~first)
-        null = pa.scalar(None, pa.binary())
-        yield pa.RecordBatch.from_arrays([
-            doc_ids, pa.array(sizes), pa.array(keys),
-            pa.compute.if_else(blank, null, binary_column(counts, np.arange(len(sizes) + 1) * GROUPS)),
-            pa.compute.if_else(blank, null, binary_column(hashes.astype("<u4"), cuts)),
-        ], ["doc_id", "n_shingles", "key", "counts", "shingles"])
+        common += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([doc_ids, pa.array(np.diff(cuts)), pa.array(keys), pa.nulls(len(keys), pa.binary())], names)
+    yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(3)), pa.array([common.tobytes()])], names)
 
 
 def _count(batches):
-    total = np.zeros(COUNTERS, np.int64)
-    for batch in batches:
-        total += np.bincount(values_of(batch.column(0), "<u4")[0] % COUNTERS, minlength=COUNTERS)
+    total = sum((np.frombuffer(x.as_buffer(), np.int64) for batch in batches for x in batch.column(0)), np.zeros(COUNTERS, np.int64))
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["counter", "n"])
 
 
+def _wanted_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, counts, shingles) of the sets named by keys.
+
+    A bitmap of fixed size drops nearly all other sets where the text is
+    read; a join drops the rest.
+    """
+    cells = keys.selectExpr(f"key & {FILTER_BITS - 1} as bit").groupBy(F.expr("shiftright(bit, 5)").alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit & 31 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
+    bitmap[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().astype(np.uint32)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def choose(batches):
+        seen: set[int] = set()
+        for _, keys, hashes, cuts in _each_set(batches):
+            bit = keys & (FILTER_BITS - 1)
+            listed = np.flatnonzero((shared.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1))
+            rows = pa.array([k for k in listed.tolist() if keys[k] not in seen and not seen.add(keys[k])], pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys).take(rows), _group_counts(hashes, cuts).take(rows), binary_column(hashes.astype("<u4"), cuts).take(rows),
+            ], ["key", "counts", "shingles"])
+
+    return docs.mapInArrow(choose, "key long, counts binary, shingles binary").join(keys, "key", "left_semi").dropDuplicates(["key"])
+
+
 def _meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """(shingle, key) for the shingles of each set among which a linked set must share one."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
@@ -105,7 +129,8 @@ def _meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for _, keys, hashes, cuts in _each_set(batches):
             sizes = np.diff(cuts)
             text = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((hashes, shared.value[hashes.astype(np.uint32) % COUNTERS], text))
+            rarity = shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.argsort((text << 40) + np.minimum(rarity, (1 << 40) - 1), kind="stable")
             fresh = np.array([k not in seen and not seen.add(k) for k in keys.tolist()], bool)
             needed = np.where(fresh & (sizes > 0), sizes - -(-PERCENT * sizes // 100) + 1, 0)
             kept = order[(np.arange(len(text)) - cuts[text]) < needed[text]]
@@ -154,6 +179,19 @@ def _search(table: pa.Table) -> pa.Table:
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
+def _bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose summed smaller counts still allow the overlap."""
+    def compare(batches):
+        for batch in batches:
+            left, right = (values_of(c, "<u4")[0].reshape(-1, GROUPS).astype(np.int64) for c in batch.columns[2:])
+            fits = np.minimum(left, right).sum(1) * (100 + PERCENT) >= PERCENT * (left.sum(1) + right.sum(1))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(fits))
+
+    left = sets.select(F.col("key").alias("a"), F.col("counts").alias("left"))
+    right = sets.select(F.col("key").alias("b"), F.col("counts").alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle sets are similar enough."""
     def compare(batches):
@@ -186,22 +224,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(path)
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, key long, counts binary, shingles binary"), "shingle-sets")
-    sets = rows.where("shingles is not null").select("key", "counts", "shingles")
+    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, key long, common binary"), "shingle-sets")
+    rows = described.where("n_shingles is not null").drop("common")
     common = np.zeros(COUNTERS, np.int64)
-    for counter, n in sets.select("shingles").mapInArrow(_count, "counter int, n long").groupBy("counter").agg(F.sum("n")).collect():
+    counters = described.where("common is not null").select("common").mapInArrow(_count, "counter int, n long")
+    for counter, n in counters.groupBy("counter").agg(F.sum("n")).collect():
         common[counter] = n
-    met = _meetings(docs, common)
     # Only shingles at which different sets meet are kept, each with its sets.
-    ends = met.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("shingle")
-    met = stored(met.join(ends, "shingle").distinct(), "meetings")
-    one_of_each = stored(sets.join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "met-sets")
+    together = Window.partitionBy("shingle")
+    met = stored(_meetings(docs, common).select(
+        "shingle", "key", F.min("key").over(together).alias("low"), F.max("key").over(together).alias("high"),
+    ).where("low < high").select("shingle", "key").distinct(), "meetings")
+    one_of_each = stored(_wanted_sets(docs, stored(met.select("key").distinct(), "met-keys")), "met-sets")
 
     leaders = met.select("shingle", "key", F.explode(F.array(*map(F.lit, range(LEADERS)))).alias("turn"))
     leader = leaders.groupBy("shingle", "turn").agg(F.min_by("key", F.xxhash64("key", "turn")).alias("lead"))
     stars = leaders.join(leader, ["shingle", "turn"]).where("key <> lead").select(
         F.least("key", "lead").alias("a"), F.greatest("key", "lead").alias("b")).distinct()
-    links = stored(_linked(stars, one_of_each), "links")
+    links = stored(_linked(stored(_bounded(stars, one_of_each), "pairs"), one_of_each), "links")
     nodes = one_of_each.select(F.col("key").alias("node"))
     labels = connected_components(nodes, links).withColumnRenamed("node", "key")
 
@@ -210,7 +250,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     apart = apart.join(mixed_up, "shingle").join(one_of_each.select("key", "counts"), "key")
     rest = apart.groupBy("shingle").applyInArrow(_search, "a long, b long").distinct()
     rest = rest.join(links, ["a", "b"], "left_anti")
-    links = links.unionByName(stored(_linked(rest, one_of_each), "links"))
+    links = links.unionByName(stored(_linked(stored(rest, "pairs"), one_of_each), "links"))
 
     labels = connected_components(nodes, links).withColumnRenamed("node", "key")
     filled = rows.where("n_shingles > 0").select("doc_id", "key").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
