@@ -235,6 +235,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     met = stored(_meetings(docs, common).select(
         "shingle", "key", F.min("key").over(together).alias("low"), F.max("key").over(together).alias("high"),
     ).where("low < high").select("shingle", "key").distinct(), "meetings")
+    # Copied passages bring the same sets together at many shingles; one of those is enough.
+    members = met.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("y"))
+    met = stored(met.join(members.groupBy("n", "x", "y").agg(F.min("shingle").alias("shingle")).select("shingle"), "shingle"), "meetings")
     one_of_each = stored(_wanted_sets(docs, stored(met.select("key").distinct(), "met-keys")), "met-sets")
 
     leaders = met.select("shingle", "key", F.explode(F.array(*map(F.lit, range(LEADERS)))).alias("turn"))
