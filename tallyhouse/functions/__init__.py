@@ -1,10 +1,9 @@
 """Column expressions shared by the jobs; all run inside the JVM except `fold_name`."""
 
-from tallyhouse.functions.codes import product_type, type_name_column
+from tallyhouse.functions.codes import product_type
 from tallyhouse.functions.dates import (
     calendar_key,
     date_key,
-    days_between,
     exact_calendar_key,
     is_midnight,
     month_start,
@@ -15,7 +14,7 @@ from tallyhouse.functions.money import line_amount, money_sum, round_money, unit
 from tallyhouse.functions.text import fold_name, phone_digits
 
 __all__ = [
-    "calendar_key", "date_key", "days_between", "exact_calendar_key", "is_midnight",
+    "calendar_key", "date_key", "exact_calendar_key", "is_midnight",
     "line_amount", "money_sum", "month_start", "parse_mdy", "phone_digits",
-    "product_type", "round_money", "sale_day", "type_name_column", "unit_sum", "fold_name",
+    "product_type", "round_money", "sale_day", "unit_sum", "fold_name",
 ]

@@ -53,11 +53,6 @@ def exact_calendar_key(ts, calendar: Calendar) -> Column:
     return F.when(is_midnight(t), calendar_key(F.to_date(t), calendar))
 
 
-def days_between(later, earlier) -> Column:
-    """Whole days from `earlier` to `later` (midnights crossed), as an int."""
-    return F.datediff(F.to_date(_c(later)), F.to_date(_c(earlier))).cast("int")
-
-
 def parse_mdy(text) -> Column:
     """Month/day/four-digit-year text to a date, zero padding optional.
 

@@ -129,22 +129,18 @@ def report_last_purchase_recency_exact(spark, source_dir, as_of=None, calendar:
 # Equivalent SQL (DuckDB dialect) over the stacked fact CTEs ---------------------
 
 
-_DIM_PRODUCT_CTE = """dim_product AS (SELECT product_id, category_id,
-  CASE WHEN category_id IN (1, 2) THEN 1 WHEN category_id IN (3, 4, 5) THEN 2
-       WHEN category_id IN (6, 7, 8) THEN 3 END AS type_id FROM products WHERE category_id BETWEEN 1 AND 8),
-types AS (SELECT * FROM (VALUES (1, 'Alimento'), (2, 'Eletrodoméstico'), (3, 'Vestuário')) t(type_id, type_name))"""
-
 _DIM_STORE_CTE = f"dim_store AS ({DIM_STORE_SQL})"
 _DIM_DATE_CTE = """dim_date AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date
   FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d))"""
 
-SALES_BY_TYPE_CATEGORY_SQL = f"""WITH {STACKED_FACT_CTES}, {_DIM_PRODUCT_CTE}
-SELECT CAST(p.type_id AS INTEGER) AS type_id, t.type_name, p.category_id, c.category_name,
-       CAST(SUM(v.quantity) AS BIGINT) AS total_quantity, CAST(SUM(v.amount) AS DECIMAL(18,2)) AS total_amount
-FROM fact v JOIN dim_product p ON v.product_id = p.product_id
-JOIN categories c ON p.category_id = c.category_id JOIN types t ON p.type_id = t.type_id
-WHERE v.customer_id IS NULL AND v.store_id IS NULL AND v.employee_id IS NULL AND v.date_key IS NULL
-GROUP BY p.type_id, t.type_name, p.category_id, c.category_name"""
+# The product grain is added up per category; the category alone decides the type.
+SALES_BY_TYPE_CATEGORY_SQL = f"""WITH {STACKED_FACT_CTES},
+sold AS (SELECT category_id, SUM(quantity)::BIGINT AS total_quantity, SUM(amount)::DECIMAL(18,2) AS total_amount
+  FROM (FROM fact WHERE grain = 'product') JOIN products USING (product_id) GROUP BY ALL),
+kinds AS (SELECT type_id, type_name, unnest(members) AS category_id FROM (VALUES
+  (1, 'Alimento', [1, 2]), (2, 'Eletrodoméstico', [3, 4, 5]), (3, 'Vestuário', [6, 7, 8])) k(type_id, type_name, members))
+SELECT type_id, type_name, category_id, category_name, total_quantity, total_amount
+FROM sold JOIN kinds USING (category_id) JOIN categories USING (category_id)"""
 
 CUSTOMER_SPEND_SQL = f"""WITH {STACKED_FACT_CTES}
 SELECT customer_id, amount AS total_amount FROM fact WHERE grain = 'customer'"""
