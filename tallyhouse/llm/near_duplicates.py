@@ -31,7 +31,7 @@ from tallyhouse.operators.graph import connected_components
 
 WORDS = 5
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
 LEAF = 16
 LEADERS = 4
 # Counters of how common shingles are.  They only order shingles, so a fixed number serves a corpus of any size.
