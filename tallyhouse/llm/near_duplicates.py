@@ -34,6 +34,8 @@ PERCENT = 80
 GROUPS = 256
 LEAF = 16
 LEADERS = 4
+# Meetings of a set that travel with it, so that a pair that meets often is searched once.
+EARLIER = 32
 # Counters of how common shingles are.  They only order shingles, so a fixed number serves a corpus of any size.
 COUNTERS = 1 << 18
 # Bits of the filter that picks the sets to compare.
@@ -170,11 +172,25 @@ def possible_pairs(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return order[np.concatenate(found)] if found else np.zeros((0, 2), np.int64)
 
 
+def met_before(shingle: int, earlier: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Which pairs also meet at a smaller shingle; earlier has the smallest shingles at which each set meets others."""
+    left, right = earlier[pairs[:, 0]], earlier[pairs[:, 1]]
+    found = np.zeros(len(pairs), bool)
+    for k in range(earlier.shape[1]):
+        one = left[:, k]
+        found |= (one < shingle) & (right == one[:, None]).any(1)
+    return found
+
+
 def _search(table: pa.Table) -> pa.Table:
-    """Possible pairs among the sets that meet at one shingle."""
+    """Possible pairs among the sets that meet at one shingle, but for those known to meet at a smaller one."""
     keys = table.column("key").to_numpy()
     counts = values_of(table.column("counts").combine_chunks(), "<u4")[0].reshape(-1, GROUPS).astype(np.int64)
     pairs = possible_pairs(counts, table.column("label").to_numpy())
+    earlier = np.full((len(keys), EARLIER), np.iinfo(np.int64).max)
+    for row, shingles in zip(earlier, table.column("earlier").to_pylist()):
+        row[:len(shingles)] = shingles
+    pairs = pairs[~met_before(table.column("shingle")[0].as_py(), earlier, pairs)]
     ends = np.sort(keys[pairs], axis=1)
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
@@ -250,7 +266,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     apart = met.join(labels, "key")
     mixed_up = apart.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
-    apart = apart.join(mixed_up, "shingle").join(one_of_each.select("key", "counts"), "key")
+    apart = stored(apart.join(mixed_up, "shingle"), "apart")
+    earlier = apart.groupBy("key").agg(F.slice(F.sort_array(F.collect_set("shingle")), 1, EARLIER).alias("earlier"))
+    apart = apart.join(earlier.join(one_of_each.select("key", "counts"), "key"), "key")
     rest = apart.groupBy("shingle").applyInArrow(_search, "a long, b long").distinct()
     rest = rest.join(links, ["a", "b"], "left_anti")
     links = links.unionByName(stored(_linked(stored(rest, "pairs"), one_of_each), "links"))

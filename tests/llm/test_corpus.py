@@ -86,6 +86,15 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_a_pair_is_searched_at_its_smallest_known_meeting():
+    none = np.iinfo(np.int64).max
+    earlier = np.array([[-5, 3, 9], [3, 9, none], [9, none, none]])
+    pairs = np.array([[0, 1], [0, 2], [1, 2]])
+    assert near_duplicates.met_before(3, earlier, pairs).tolist() == [False, False, False]
+    assert near_duplicates.met_before(9, earlier, pairs).tolist() == [True, False, False]
+    assert near_duplicates.met_before(none, earlier[:, 2:], pairs).tolist() == [False, False, False]
+
+
 def test_shards_are_gapless_and_whole(docs):
     rows = shards.shard_documents(docs, 2).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
