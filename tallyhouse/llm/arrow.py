@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are worked on at once; only a single longer text exceeds it.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS_DIGITS = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
