@@ -166,4 +166,13 @@ FACT_REFERENCES = (
     ("employee_id", "dim_employee", "employee_id"),
 )
 
+# The references that rows of each grain carry; the other key columns are null there.
+GRAIN_REFERENCES = {
+    "product": ("product_id",),
+    "customer": ("customer_id",),
+    "employee_store": ("employee_id", "store_id"),
+    "store_day": ("store_id",),
+    "last_purchase": ("customer_id",),
+}
+
 FACT_GRAINS = ("product", "customer", "employee_store", "store_day", "last_purchase")

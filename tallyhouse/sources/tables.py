@@ -38,6 +38,11 @@ class Source:
     def path(self, table: str) -> str:
         return f"{self.location.rstrip('/')}/{self.table_names.get(table, table)}.parquet"
 
+    def stored_types(self, name: str) -> dict[str, T.DataType]:
+        """Column types as stored, by lower-case name, before any declared schema applies."""
+        df = _jdbc_reader(self, name).load() if self.kind == "jdbc" else self.spark.read.parquet(self.path(name))
+        return {f.name.lower(): f.dataType for f in df.schema.fields}
+
     def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or SOURCE_SCHEMAS.get(name)
         if self.kind == "parquet":
@@ -55,8 +60,8 @@ def open_source(spark: SparkSession, location: str, **kw) -> Source:
     return Source(spark, location, **kw)
 
 
-def _jdbc_table(src: Source, name: str, schema: T.StructType | None) -> DataFrame:
-    reader = src.spark.read.format("jdbc").option("url", src.location)
+def _jdbc_reader(src: Source, name: str):
+    reader = src.spark.read.format("jdbc").option("url", src.location).option("preferTimestampNTZ", "true")
     for k, v in src.options.items():
         reader = reader.option(k, v)
     reader = reader.option("dbtable", src.table_names.get(name, name))
@@ -66,7 +71,11 @@ def _jdbc_table(src: Source, name: str, schema: T.StructType | None) -> DataFram
             reader.option("partitionColumn", col).option("lowerBound", lo)
             .option("upperBound", hi).option("numPartitions", n)
         )
-    df = reader.load()
+    return reader
+
+
+def _jdbc_table(src: Source, name: str, schema: T.StructType | None) -> DataFrame:
+    df = _jdbc_reader(src, name).load()
     if schema is None:
         return df
     # Column names are case-insensitive in most databases; bind by name.
