@@ -5,6 +5,10 @@ five bytes.  A context is kept when it is frequent enough and what follows it
 diverges from what follows its own shorter suffix.  Each distribution is
 smoothed with that of the shorter context.
 
+The tree grows with the training text, so its levels are tables.  Texts are
+scored in blocks: the distinct grams of a block are joined with the tree, and
+what is found goes to the block's texts.
+
 Word counts of the same training text give a unigram score to compare with.
 Frequent words are looked up where the text is read; their number is bounded
 by their frequency.  The others are joined.
@@ -12,20 +16,17 @@ by their frequency.  The others are joined.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import new_location
 from tallyhouse.llm.arrow import SPACES, lower, ragged, text_slices, word_hashes, word_spans
 
 DEPTH = 5
-# A context must make up this share of the training text, so the tree has at most DEPTH / LEAST_SHARE contexts.
-LEAST_SHARE = 1e-6
+# A context must occur this often, whatever the size of the training text.
 LEAST_COUNT = 2
 # Natural-log likelihood that a context must gain for each symbol it distinguishes.
 LEAST_GAIN = 0.5
@@ -33,6 +34,8 @@ LEAST_GAIN = 0.5
 FREQUENT = 1 / (1 << 20)
 END_WORD = np.uint64(1)  # stands for a text's end among the words
 END = 10
+# Bytes of text whose grams are looked up together.
+BLOCK_BYTES = 32 << 20
 
 
 def _symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,45 +59,6 @@ def _symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.
     return grams[ragged(begin - DEPTH, lengths + 1)], lengths + 1
 
 
-@dataclass
-class SuffixTree:
-    """Contexts of each length with their smoothed predictions."""
-
-    roots: np.ndarray  # probability of each byte without context
-    levels: list = field(default_factory=list)
-
-    def predict(self, grams: np.ndarray) -> np.ndarray:
-        """Probability of each gram's last symbol after the longest context that the tree holds."""
-        p = self.roots[(grams & np.uint64(255)).astype(np.int64)]
-        for depth, (contexts, escape, entries, chance) in enumerate(self.levels, 1):
-            if not len(contexts):
-                continue
-            gram = grams & np.uint64((1 << 8 * (depth + 1)) - 1)
-            at = np.searchsorted(contexts, gram >> np.uint64(8)).clip(0, len(contexts) - 1)
-            kept = contexts[at] == gram >> np.uint64(8)
-            p = np.where(kept, p * escape[at], p)
-            at = np.searchsorted(entries, gram).clip(0, len(entries) - 1)
-            p = np.where(entries[at] == gram, chance[at], p)
-        return p
-
-    def grow(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Adds the contexts of the next length that pass the divergence test."""
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order].astype(float)
-        contexts, first = np.unique(grams >> np.uint64(8), return_index=True)
-        if not len(grams):
-            self.levels.append((grams, counts, grams, counts))
-            return
-        kinds = np.diff(np.append(first, len(grams)))
-        total = np.add.reduceat(counts, first)
-        shorter = self.predict(grams)
-        gain = np.add.reduceat(counts * np.log(counts / np.repeat(total, kinds) / shorter), first)
-        keep = gain > LEAST_GAIN * kinds
-        chance = (counts + np.repeat(kinds, kinds) * shorter) / np.repeat(total + kinds, kinds)
-        entries = np.repeat(keep, kinds)
-        self.levels.append((contexts[keep], (kinds / (total + kinds))[keep], grams[entries], chance[entries]))
-
-
 def _merged(parts: list) -> list:
     keys, counts = np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts])
     order = np.argsort(keys)
@@ -103,47 +67,77 @@ def _merged(parts: list) -> list:
     return [(keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts)]
 
 
-def _count(batches):
-    """How often each gram (kind 0) and each word (kind 1) occurs in the task's texts."""
-    kinds: list[list] = [[], []]
+def _read(batches):
+    """Every text with its number and block (kind 2); then how often each gram (kind 0) and word (kind 1) of the block is learned from.
+
+    Grams that occur only in held-out texts are listed with a count of 0.
+    """
+    first = row_number = TaskContext.get().partitionId() << 33
+    size, kinds = 0, ([], [])
+
+    def rows(kind, keys, n=None, doc_ids=None, held_out=None, texts=None):
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.full(len(keys), kind, np.int8)), pa.array(np.full(len(keys), first)), pa.array(keys.view(np.int64)),
+            pa.nulls(len(keys), pa.int64()) if n is None else pa.array(n.astype(np.int64)),
+            pa.nulls(len(keys), pa.int64()) if doc_ids is None else doc_ids,
+            pa.nulls(len(keys), pa.bool_()) if held_out is None else held_out,
+            pa.nulls(len(keys), pa.string()) if texts is None else texts], ["kind", "block", "key", "n", "doc_id", "held_out", "text"])
+
+    def counts_of_block():
+        for kind, parts in enumerate(kinds):
+            for keys, n in _merged(parts) if parts else []:
+                for row in range(0, len(keys), 100_000):
+                    yield rows(kind, keys[row:row + 100_000], n[row:row + 100_000])
 
     for batch in batches:
-        for _, _, data, offsets in text_slices(batch.column(0), 8 << 20):
+        for row, end, data, offsets in text_slices(batch.column(1), 2 << 20):
+            doc_ids, texts, held_out = (c.slice(row, end - row) for c in batch.columns)
+            yield rows(2, row_number + np.arange(end - row), None, doc_ids, held_out, texts)
+            row_number += end - row
+            size += len(data)
             data = lower(data)
             starts, ends, counts = word_spans(data, offsets, ~SPACES)
-            words = np.append(word_hashes(data, starts, ends), np.full(len(counts), END_WORD))
-            for kind, keys in enumerate((_symbols(data, starts, ends, counts)[0], words)):
-                kinds[kind].append(np.unique(keys, return_counts=True))
-                if sum(len(k) for k, _ in kinds[kind]) > 4_000_000:
-                    kinds[kind] = _merged(kinds[kind])
-    for kind, parts in enumerate(kinds):
-        for keys, counts in _merged(parts) if parts else []:
-            for row in range(0, len(keys), 100_000):
-                part = slice(row, row + 100_000)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(keys[part]), kind, np.int8)), pa.array(keys[part].view(np.int64)),
-                    pa.array(counts[part].astype(np.int64))], ["kind", "key", "n"])
-
-
-def build_tree(grams: DataFrame) -> SuffixTree:
-    """A tree from (key, n), the counts of all grams of DEPTH + 1 symbols."""
+            learned = ~held_out.fill_null(False).to_numpy(zero_copy_only=False)
+            grams, symbols = _symbols(data, starts, ends, counts)
+            of_learned = np.repeat(learned, symbols)
+            unseen = np.unique(grams[~of_learned])
+            words = np.append(word_hashes(data, starts, ends)[np.repeat(learned, counts)], np.full(learned.sum(), END_WORD))
+            kinds[0].extend([np.unique(grams[of_learned], return_counts=True), (unseen, np.zeros(len(unseen), np.int64))])
+            kinds[1].append(np.unique(words, return_counts=True))
+            for parts in kinds:
+                if sum(len(k) for k, _ in parts) > 4_000_000:
+                    parts[:] = _merged(parts)
+            if size >= BLOCK_BYTES or sum(len(k) for k, _ in kinds[0]) > 4_000_000:
+                yield from counts_of_block()
+                first, size, kinds = row_number, 0, ([], [])
+    yield from counts_of_block()
+
+
+def predictions(grams: DataFrame) -> DataFrame:
+    """(key, p): the probability of each gram's last symbol after the longest context that the tree holds.
+
+    grams has (key, n), the counts of grams of DEPTH + 1 symbols.  Those to
+    look up that were never learned from are listed with a count of 0.
+    """
     spark = grams.sparkSession
     tables = [grams]
-    for depth in range(DEPTH - 1, -1, -1):
+    for depth in range(DEPTH, -1, -1):
         path = new_location(spark, "grams")
         tables[0].selectExpr(f"key & {(1 << 8 * (depth + 1)) - 1} as key", "n").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
         tables.insert(0, spark.read.schema("key long, n long").parquet(path))
-    single = tables[0].toArrow()
-    counts = np.zeros(256)
-    counts[single.column("key").to_numpy()] = single.column("n").to_numpy()
-    tree = SuffixTree((counts + 0.5) / (counts.sum() + 128))
-    least = max(LEAST_COUNT, LEAST_SHARE * counts.sum())
-    for table in tables[1:]:
-        context = F.shiftright("key", 8)
-        frequent = table.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        level = table.withColumn("context", context).join(frequent, "context").select("key", "n").toArrow()
-        tree.grow(level.column("key").to_numpy().astype(np.uint64), level.column("n").to_numpy())
-    return tree
+    symbols = tables[0].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    known = tables[0].select("key", ((F.col("n") + 0.5) / (symbols + 128)).alias("p"))
+    # A context has at most 256 grams, so these windows stay small.
+    context = Window.partitionBy("context")
+    for depth, table in enumerate(tables[1:DEPTH + 1], 1):
+        level = table.selectExpr("key", "n", "shiftright(key, 8) as context", f"key & {(1 << 8 * depth) - 1} as suffix").join(
+            known.select(F.col("key").alias("suffix"), F.col("p").alias("shorter")), "suffix")
+        level = level.select(
+            "key", "n", "shorter", F.sum("n").over(context).alias("total"), F.sum(F.expr("int(n > 0)")).over(context).alias("kinds"),
+            F.sum(F.expr("if(n > 0, n * ln(n / shorter), 0D)")).over(context).alias("likelihood"))
+        known = level.selectExpr("key", f"""if(total >= {LEAST_COUNT} and likelihood - total * ln(total) > {LEAST_GAIN} * kinds,
+            (n + kinds * shorter) / (total + kinds), shorter) as p""")
+    return known
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -155,47 +149,55 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
-    path = new_location(spark, "corpus-counts")
-    docs.where(~F.coalesce("held_out", F.lit(False))).select("text").mapInArrow(_count, "kind byte, key long, n long").groupBy(
-        "kind", "key").agg(F.sum("n").alias("n")).write.partitionBy("kind").parquet(path)
-    counted = spark.read.schema("key long, n long, kind int").parquet(path)
-    vocabulary = counted.where("kind = 1").select(F.col("key").alias("word"), "n")
+    schema = "kind byte, block long, key long, n long, doc_id long, held_out boolean, text string"
+    counts_path = new_location(spark, "corpus-counts")
+    docs.mapInArrow(_read, schema).write.option("compression", "zstd").parquet(counts_path)
+    stored = spark.read.schema(schema).parquet(counts_path)
+    path = new_location(spark, "vocabulary")
+    stored.where("kind = 1").groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n")).write.parquet(path)
+    vocabulary = spark.read.schema("word long, n long").parquet(path)
     n_train, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = vocabulary.where(F.col("n") >= n_train * FREQUENT).toArrow()
     words, known = often.column("word").to_numpy().astype(np.int64).view(np.uint64), often.column("n").to_numpy()
     order = np.argsort(words)
-    model = spark.sparkContext.broadcast((build_tree(counted.where("kind = 0").select("key", "n")), words[order], np.log10(known[order] + 1.0)))
-
-    def score(batches):
-        tree, frequent, logs = model.value
-        task, done = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column(1), 8 << 20):
-                data = lower(data)
-                starts, ends, counts = word_spans(data, offsets, ~SPACES)
-                grams, symbols = _symbols(data, starts, ends, counts)
-                distinct, which = np.unique(grams, return_inverse=True)
-                text = np.repeat(np.arange(len(counts)), symbols)
-                total = np.bincount(text, np.log10(tree.predict(distinct))[which], len(counts))
-                hashes = np.append(word_hashes(data, starts, ends), np.full(len(counts), END_WORD))
-                text = np.append(np.repeat(np.arange(len(counts)), counts), np.arange(len(counts)))
-                at = np.searchsorted(frequent, hashes).clip(0, max(len(frequent) - 1, 0))
-                hit = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-                rare = np.flatnonzero(~hit)
-                rare = rare[np.argsort(text[rare], kind="stable")]
-                cuts = np.searchsorted(text[rare], np.arange(len(counts) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array((task << 33) + done + np.arange(end - row)), batch.column(0).slice(row, end - row),
-                    batch.column(2).slice(row, end - row), pa.array(counts + 1), pa.array(total),
-                    pa.array(np.bincount(text[hit], minlength=len(counts))),
-                    pa.array(np.bincount(text[hit], logs[at[hit]] if len(logs) else None, len(counts)).astype(float)),
-                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[rare].view(np.int64))),
-                ], ["row", "doc_id", "held_out", "n_tokens", "score", "n_often", "often", "rare"])
-                done += end - row
-
+    model = spark.sparkContext.broadcast((words[order], np.log10(known[order] + 1.0)))
+    names = ["row", "doc_id", "held_out", "n_tokens", "score", "n_often", "often", "rare"]
+
+    def score(texts: pa.Table, chances: pa.Table) -> pa.Table:
+        frequent, logs = model.value
+        known = chances.column("key").to_numpy()
+        order = np.argsort(known)
+        known, chance = known[order], chances.column("chance").to_numpy()[order]
+        scored = []
+        for row, end, data, offsets in text_slices(texts.column("text"), 2 << 20):
+            data = lower(data)
+            starts, ends, counts = word_spans(data, offsets, ~SPACES)
+            grams, symbols = _symbols(data, starts, ends, counts)
+            distinct, which = np.unique(grams.view(np.int64), return_inverse=True)
+            text = np.repeat(np.arange(len(counts)), symbols)
+            total = np.bincount(text, chance[np.searchsorted(known, distinct)][which], len(counts))
+            hashes = np.append(word_hashes(data, starts, ends), np.full(len(counts), END_WORD))
+            text = np.append(np.repeat(np.arange(len(counts)), counts), np.arange(len(counts)))
+            at = np.searchsorted(frequent, hashes).clip(0, max(len(frequent) - 1, 0))
+            hit = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
+            rare = np.flatnonzero(~hit)
+            rare = rare[np.argsort(text[rare], kind="stable")]
+            cuts = np.searchsorted(text[rare], np.arange(len(counts) + 1)).astype(np.int32)
+            part = texts.slice(row, end - row)
+            scored.append(pa.table([
+                part.column("key"), part.column("doc_id"), part.column("held_out"), pa.array(counts + 1), pa.array(total),
+                pa.array(np.bincount(text[hit], minlength=len(counts))),
+                pa.array(np.bincount(text[hit], logs[at[hit]] if len(logs) else None, len(counts)).astype(float)),
+                pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[rare].view(np.int64))),
+            ], names))
+        return pa.concat_tables(scored)
+
+    grams = stored.where("kind = 0")
+    chances = grams.select("block", "key").join(predictions(grams.select("key", "n")), "key").select("block", "key", F.log10("p").alias("chance"))
+    texts = spark.read.schema(stored.schema).parquet(counts_path).where("kind = 2").select("block", "key", "doc_id", "held_out", "text")
     schema = "row long, doc_id long, held_out boolean, n_tokens long, score double, n_often long, often double, rare array<long>"
     path = new_location(spark, "text-scores")
-    docs.mapInArrow(score, schema).write.parquet(path)
+    texts.groupBy("block").cogroup(chances.groupBy("block")).applyInArrow(score, schema).write.parquet(path)
     rows = spark.read.schema(schema).parquet(path)
     found = rows.select("row", F.explode("rare").alias("word")).join(vocabulary, "word").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("seldom"))

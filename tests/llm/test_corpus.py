@@ -1,5 +1,7 @@
 """Corpus operators on small rows made up for these tests, against brute force."""
 
+import collections
+import functools
 import itertools
 import math
 import re
@@ -116,16 +118,50 @@ def test_url_rules(spark):
     assert found == dict(enumerate(wanted.values()))
 
 
-def test_suffix_tree_is_a_distribution():
-    grams, counts = np.unique(np.frombuffer(b"abracadabra" * 50, np.uint8).astype(np.uint64), return_counts=True)
-    start = np.zeros(256)
-    start[grams.astype(int)] = counts
-    tree = language_model.SuffixTree((start + 0.5) / (start.sum() + 128))
-    text = np.frombuffer(b"abracadabra" * 50, np.uint8).astype(np.uint64)
-    tree.grow(*np.unique(text[1:] | text[:-1] << np.uint64(8), return_counts=True))
-    after_a = np.arange(256, dtype=np.uint64) | np.uint64(ord("a") << 8)
-    assert tree.predict(after_a).sum() == pytest.approx(1, abs=0.02)
-    assert tree.predict(after_a)[ord("b")] > 0.3
+def test_suffix_tree_is_a_distribution(spark):
+    text = b"\n" * 5 + b"abracadabra" * 50
+    seen = collections.Counter(int.from_bytes(text[k:k + 6]) for k in range(len(text) - 5))
+    before = int.from_bytes(b"dabra") << 8
+    rows = [(key, n) for key, n in seen.items()] + [(before | symbol, 0) for symbol in range(256)]
+    found = {r.key: r.p for r in language_model.predictions(spark.createDataFrame(rows, "key long, n long")).collect()}
+    assert sum(found[before | symbol] for symbol in range(256)) == pytest.approx(1)
+    assert found[before | ord("a")] > 0.9
+
+
+def _tree_scores(texts, learned):
+    """The log10 probability of each text, from counts of all its contexts."""
+    padded = [b"\n" * 5 + b"".join(w.encode() + b" " for w in _words(t)) + b"\n" for t in texts]
+    seen = collections.defaultdict(collections.Counter)
+    for text in itertools.compress(padded, learned):
+        for k in range(5, len(text)):
+            for depth in range(6):
+                seen[text[k - depth:k]][text[k]] += 1
+
+    def chance(context, symbol):
+        follow = seen[context]
+        total, kinds = sum(follow.values()), len(follow)
+        if not context:
+            return (follow[symbol] + 0.5) / (total + 128)
+        shorter = chance(context[1:], symbol)
+        if total >= 2 and sum(n * math.log(n / total / chance(context[1:], s)) for s, n in follow.items()) > 0.5 * kinds:
+            return (follow.get(symbol, 0) + kinds * shorter) / (total + kinds)
+        return shorter
+
+    chance = functools.cache(chance)
+    return [sum(math.log10(chance(text[k - 5:k], text[k])) for k in range(5, len(text))) for text in padded]
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    texts = ["quick wizards jump", "quick wizards jump", "quick wizards jump", "quick lizards jump", "ab " * 1_200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id").isin(2, 3)).collect()}
+    expected = _tree_scores(texts, [True, True, False, False, True])
+    assert [found[i] for i in range(5)] == pytest.approx(expected)
+
+
+def test_text_scores_match_contexts(docs):
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 == 0).collect()}
+    assert [found[i] for i in range(len(TEXTS))] == pytest.approx(_tree_scores(TEXTS, [i % 3 > 0 for i in range(len(TEXTS))]))
 
 
 def test_text_scores_match_word_counts(docs):
