@@ -6,13 +6,18 @@ least 80 % of their union.  The join is exact:
 * Equal sets become one node.
 * Linked sets share a shingle among the first fifth of either set in any fixed
   order.  The order puts common shingles last, so passages that many documents
-  share bring few of them together.
+  share bring few of them together.  The smaller of two linked sets has the
+  first shared shingle in its first ninth, so a meeting without such a set is
+  dropped, and only pairs with one are compared.
 * Sets that meet are points: shingles are hashed into groups and counted.  The
   counts are indexed in a tree of bounding boxes.  The sum of the smaller
   counts of two points bounds their overlap, and that of a point and a box's
   upper corner bounds it for all points in the box.
 * Pairs that pass the bound are compared shingle by shingle.
 
+A large meeting is cut into blocks, and each pair of blocks is searched on its
+own, so no task has to hold all sets of a meeting.
+
 Large groups are not expanded into pairs.  Sets are first compared with a few
 leading sets of each meeting; after that only sets that are not yet connected
 need to be compared.
@@ -36,6 +41,8 @@ LEAF = 16
 LEADERS = 4
 # Meetings of a set that travel with it, so that a pair that meets often is searched once.
 EARLIER = 32
+# Sets in a block of a large meeting.
+BLOCK = 1024
 # Counters of how common shingles are.  They only order shingles, so a fixed number serves a corpus of any size.
 COUNTERS = 1 << 18
 # Bits of the filter that picks the sets to compare.
@@ -123,7 +130,10 @@ def _wanted_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, key) for the shingles of each set among which a linked set must share one."""
+    """(shingle, key, early) for the shingles of each set among which a linked set must share one.
+
+    A linked set that is no smaller must share one of the early ones.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def choose(batches):
@@ -135,10 +145,14 @@ def _meetings(docs: DataFrame, common: np.ndarray) -> DataFrame:
             order = np.argsort((text << 40) + np.minimum(rarity, (1 << 40) - 1), kind="stable")
             fresh = np.array([k not in seen and not seen.add(k) for k in keys.tolist()], bool)
             needed = np.where(fresh & (sizes > 0), sizes - -(-PERCENT * sizes // 100) + 1, 0)
-            kept = order[(np.arange(len(text)) - cuts[text]) < needed[text]]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[kept].view(np.int64)), pa.array(keys[text[kept]])], ["shingle", "key"])
+            place = np.arange(len(text)) - cuts[text]
+            early = place <= (sizes - -(-2 * PERCENT * sizes // (100 + PERCENT)))[text]
+            chosen = place < needed[text]
+            kept = order[chosen]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(hashes[kept].view(np.int64)), pa.array(keys[text[kept]]), pa.array(early[chosen])], ["shingle", "key", "early"])
 
-    return docs.mapInArrow(choose, "shingle long, key long")
+    return docs.mapInArrow(choose, "shingle long, key long, early boolean")
 
 
 def possible_pairs(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -182,15 +196,38 @@ def met_before(shingle: int, earlier: np.ndarray, pairs: np.ndarray) -> np.ndarr
     return found
 
 
+def in_blocks(met: DataFrame, most: int = BLOCK) -> DataFrame:
+    """Rows of (shingle, key, early) with the pairs of blocks (one, other) to search them in, and their own block.
+
+    Meetings of up to `most` sets are one block.  In others, early sets have
+    the first blocks, and blocks without early sets are not paired.
+    """
+    sizes = met.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if("early").alias("n_early"))
+    sizes = sizes.select(
+        "shingle", (F.col("n") > most).alias("large"), F.ceil(F.col("n_early") / most).alias("first"),
+        F.ceil((F.col("n") - F.col("n_early")) / most).alias("rest"))
+    placed = met.join(sizes, "shingle").withColumn("block", F.expr("""case when not large then 0L
+        when early then pmod(xxhash64(key), first) else first + pmod(xxhash64(key), rest) end"""))
+    partners = F.expr("case when not large then 1L when early then first + rest else first end")
+    return placed.where(partners > 0).withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))).select(
+        *met.columns, "block", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"))
+
+
 def _search(table: pa.Table) -> pa.Table:
-    """Possible pairs among the sets that meet at one shingle, but for those known to meet at a smaller one."""
-    keys = table.column("key").to_numpy()
+    """Possible pairs between two blocks of a meeting, or within one, but for those known to meet at a smaller shingle."""
+    keys, early, block = (table.column(c).to_numpy() for c in ("key", "early", "block"))
     counts = values_of(table.column("counts").combine_chunks(), "<u4")[0].reshape(-1, GROUPS).astype(np.int64)
     pairs = possible_pairs(counts, table.column("label").to_numpy())
+    wanted = early[pairs].any(1)
+    if table.column("one")[0] != table.column("other")[0]:
+        wanted &= block[pairs[:, 0]] != block[pairs[:, 1]]
+    pairs = pairs[wanted]
     earlier = np.full((len(keys), EARLIER), np.iinfo(np.int64).max)
     for row, shingles in zip(earlier, table.column("earlier").to_pylist()):
         row[:len(shingles)] = shingles
-    pairs = pairs[~met_before(table.column("shingle")[0].as_py(), earlier, pairs)]
+    shingle = table.column("shingle")[0].as_py()
+    parts = [pairs[k:k + 100_000] for k in range(0, len(pairs), 100_000)]
+    pairs = np.concatenate([pairs[:0], *(part[~met_before(shingle, earlier, part)] for part in parts)])
     ends = np.sort(keys[pairs], axis=1)
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
@@ -249,10 +286,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Only shingles at which different sets meet are kept, each with its sets.
     together = Window.partitionBy("shingle")
     met = stored(_meetings(docs, common).select(
-        "shingle", "key", F.min("key").over(together).alias("low"), F.max("key").over(together).alias("high"),
-    ).where("low < high").select("shingle", "key").distinct(), "meetings")
+        "shingle", "key", "early", F.min("key").over(together).alias("low"), F.max("key").over(together).alias("high"),
+        F.max("early").over(together).alias("needed"),
+    ).where("low < high and needed").select("shingle", "key", "early").distinct(), "meetings")
     # Copied passages bring the same sets together at many shingles; one of those is enough.
-    members = met.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.xxhash64("key", F.lit(1))).alias("y"))
+    members = met.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key", "early")).alias("x"), F.bit_xor(F.xxhash64("key", "early", F.lit(1))).alias("y"))
     met = stored(met.join(members.groupBy("n", "x", "y").agg(F.min("shingle").alias("shingle")).select("shingle"), "shingle"), "meetings")
     one_of_each = stored(_wanted_sets(docs, stored(met.select("key").distinct(), "met-keys")), "met-sets")
 
@@ -267,9 +305,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     apart = met.join(labels, "key")
     mixed_up = apart.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
     apart = stored(apart.join(mixed_up, "shingle"), "apart")
-    earlier = apart.groupBy("key").agg(F.slice(F.sort_array(F.collect_set("shingle")), 1, EARLIER).alias("earlier"))
-    apart = apart.join(earlier.join(one_of_each.select("key", "counts"), "key"), "key")
-    rest = apart.groupBy("shingle").applyInArrow(_search, "a long, b long").distinct()
+    # Two sets are sure to be compared where both are early.
+    earlier = apart.groupBy("key").agg(F.slice(F.sort_array(F.collect_set(F.when(F.col("early"), F.col("shingle")))), 1, EARLIER).alias("earlier"))
+    apart = in_blocks(apart).join(earlier.join(one_of_each.select("key", "counts"), "key"), "key")
+    rest = apart.groupBy("shingle", "one", "other").applyInArrow(_search, "a long, b long").distinct()
     rest = rest.join(links, ["a", "b"], "left_anti")
     links = links.unionByName(stored(_linked(stored(rest, "pairs"), one_of_each), "links"))
 

@@ -118,6 +118,20 @@ def test_url_rules(spark):
     assert found == dict(enumerate(wanted.values()))
 
 
+def test_large_meetings_are_searched_in_blocks(spark):
+    rows = [(7, key, key % 10 == 0) for key in range(400)] + [(8, key, False) for key in range(100)] + [(9, 1, True), (9, 2, False)]
+    met = spark.createDataFrame(rows, "shingle long, key long, early boolean")
+    searches = collections.defaultdict(list)
+    for r in near_duplicates.in_blocks(met, 20).collect():
+        searches[r.shingle, r.one, r.other].append(r)
+    assert max(map(len, searches.values())) <= 100
+    compared = collections.Counter(
+        (shingle, *sorted((a.key, b.key))) for (shingle, one, other), sets in searches.items()
+        for a, b in itertools.combinations(sets, 2) if (a.early or b.early) and (one == other or a.block != b.block))
+    wanted = {(7, a, b) for a, b in itertools.combinations(range(400), 2) if a % 10 == 0 or b % 10 == 0} | {(9, 1, 2)}
+    assert compared == dict.fromkeys(wanted, 1)
+
+
 def test_suffix_tree_is_a_distribution(spark):
     text = b"\n" * 5 + b"abracadabra" * 50
     seen = collections.Counter(int.from_bytes(text[k:k + 6]) for k in range(len(text) - 5))
