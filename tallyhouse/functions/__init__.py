@@ -1,4 +1,4 @@
-"""Column expressions shared by the jobs; all run inside the JVM except `fold_name`."""
+"""Column expressions shared by the jobs; all run inside the JVM except `fold_name` and `plain_text`."""
 
 from tallyhouse.functions.codes import product_type
 from tallyhouse.functions.dates import (
@@ -11,10 +11,10 @@ from tallyhouse.functions.dates import (
     sale_day,
 )
 from tallyhouse.functions.money import line_amount, money_sum, round_money, unit_sum
-from tallyhouse.functions.text import fold_name, phone_digits
+from tallyhouse.functions.text import fold_name, phone_digits, plain_text
 
 __all__ = [
     "calendar_key", "date_key", "exact_calendar_key", "is_midnight",
-    "line_amount", "money_sum", "month_start", "parse_mdy", "phone_digits",
+    "line_amount", "money_sum", "month_start", "parse_mdy", "phone_digits", "plain_text",
     "product_type", "round_money", "sale_day", "unit_sum", "fold_name",
 ]

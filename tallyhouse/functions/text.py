@@ -30,6 +30,16 @@ def fold_name(col) -> Column:
     return _fold(F.col(col) if isinstance(col, str) else col)
 
 
+@F.pandas_udf(T.StringType())
+def _composed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).lower().split()))
+
+
+def plain_text(col) -> Column:
+    """NFC-normalised lower-case text with white space trimmed and collapsed; accents stay."""
+    return _composed(F.col(col) if isinstance(col, str) else col)
+
+
 def phone_digits(col) -> Column:
     """Digits of a phone number, dropping a leading 55 country code when the
     number would otherwise exceed 11 digits.  Empty results become null."""

@@ -53,6 +53,16 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("sale_id", L), ("customer_id", L), ("product_id", L), ("employee_id", L),
         ("sold_at", TS), ("quantity", QTY), ("unit_price", PRICE),
     ),
+    "employee_roles": _struct(
+        ("employee_id", L), ("role_id", L), ("role_pay", T.DecimalType(10, 2)),
+        ("commission_rate", T.DecimalType(5, 2)), ("promoted_at", TS),
+    ),
+    "shelf_labels": _struct(("product_id", L), ("label", S)),
+    "sale_corrections": _struct(
+        ("correction_id", L), ("sale_id", L), ("cancelled", T.BooleanType()), ("quantity", QTY),
+        ("unit_price", PRICE),
+    ),
+    "door_counts": _struct(("count_id", L), ("store_id", L), ("counted_from", TS), ("visitors", L)),
 }
 
 # The ten source tables the warehouse load reads.

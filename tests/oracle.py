@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "states", "cities", "categories", "addresses", "stores", "employees", "customers",
     "legacy_customers", "products", "suppliers", "purchases", "sale_records",
+    "employee_roles", "shelf_labels", "sale_corrections", "door_counts",
 )
 
 
