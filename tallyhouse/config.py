@@ -67,9 +67,24 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def new_location(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder under the shared work root."""
-    return "/".join([work_root(spark), "tallyhouse", *parts, uuid.uuid4().hex])
+    path = "/".join([work_root(spark), "tallyhouse", *parts, uuid.uuid4().hex])
+    _made.add(path)
+    return path
+
+
+def remove_location(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that `new_location` named in this process, once nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path)
 
 
 def stable_location(spark: SparkSession, *parts: str) -> str:

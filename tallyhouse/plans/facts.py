@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import DEFAULT_CALENDAR, Calendar, source_tag, stable_location, work_root
+from tallyhouse.config import DEFAULT_CALENDAR, Calendar, new_location, remove_location, source_tag, stable_location, work_root
 from tallyhouse.functions import (
     calendar_key,
     exact_calendar_key,
@@ -173,10 +173,16 @@ def load_fact_last_purchase_exact(spark, source_dir, calendar: Calendar = DEFAUL
 
 def load_fact_sales(spark, source_dir, target: str | None = None, calendar: Calendar = DEFAULT_CALENDAR):
     """Build the stacked fact and write it partitioned by grain, replacing
-    any earlier fact table at `target`; returns the table as written."""
+    any earlier fact table at `target`; returns the table as written.
+
+    The deduplicated sale lines are stored while the five grains read them."""
     target = target or stable_location(spark, "fact_sales", source_tag(source_dir))
-    fact = lazy_fact(spark, source_dir, calendar, "day", staged=True)
+    src = open_source(spark, source_dir)
+    path = new_location(spark, "sale-lines")
+    source_lines(src).write.parquet(path)
+    fact = fact_sales(spark.read.parquet(path), src.table("products"), src.table("employees"), calendar)
     fact.write.mode("overwrite").partitionBy("grain").parquet(target)
+    remove_location(spark, path)
     written = spark.read.parquet(target)
     return written.select([c for c in fact.columns])
 
