@@ -3,74 +3,47 @@ keeping the product grain of the fact current without a full rebuild."""
 
 from __future__ import annotations
 
-from typing import Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions import line_amount, round_money
+from tallyhouse.operators.joins import latest_per_key
 from tallyhouse.schemas import SOURCE_SCHEMAS
-from tallyhouse.sources.keyed import BatchLedger, KeyedTable, hash_bucket, range_bucket
+from tallyhouse.sources.batches import batch_is_written, not_in_earlier, read_batches, write_batch
 
-SALE_SCHEMA = SOURCE_SCHEMAS["sale_records"]
-SALE_ID_BUCKET = 1 << 22  # sale ids per bucket; arriving batches touch few buckets
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("product_id", T.LongType()), T.StructField("quantity", T.DecimalType(38, 0)),
-    T.StructField("raw_amount", T.DecimalType(38, 4)),
-])
-IDS_SCHEMA = T.StructType([T.StructField("sale_id", T.LongType())])
-
-
-def sales_table(spark: SparkSession, root: str, ledger: BatchLedger) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/sale_records", "sale_id", SALE_SCHEMA, range_bucket("sale_id", SALE_ID_BUCKET),
-                      ledger, "sale_records")
+SALE_COLUMNS = [f.name for f in SOURCE_SCHEMAS["sale_records"].fields]
+SALE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SOURCE_SCHEMAS["sale_records"].fields)
+TOTALS_SCHEMA = "product_id long, quantity decimal(38,0), amount decimal(38,4)"
 
 
 def merge_sale_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], root: str) -> DataFrame:
     """Merge numbered batches of sale lines into the staged table by sale_id.
 
-    Batches already in the ledger are skipped, so a stopped run resumes at the
-    first unmerged batch; re-merging the same rows replaces them, so nothing
-    is doubled either way."""
-    ledger = BatchLedger(spark, root)
-    table = sales_table(spark, root, ledger)
+    A line that arrives again replaces the one of the earlier batch.  Batches
+    already stored are skipped, so a stopped run resumes where it was."""
     for number, batch in batches:
-        if number in ledger.committed():
-            continue
-        rows = batch.select([f.name for f in SALE_SCHEMA.fields]).dropDuplicates(["sale_id"])
-        ledger.commit(number, {"tables": {table.name: table.upsert(rows, number)}})
-    return table.read()
-
-
-def _add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.unionByName(new).groupBy("product_id").agg(
-        F.sum("quantity").alias("quantity"), F.sum("raw_amount").alias("raw_amount"))
+        if not batch_is_written(spark, root, "sale_records", number):
+            write_batch(batch.select(*SALE_COLUMNS).dropDuplicates(["sale_id"]), root, "sale_records", number)
+    return latest_per_key(read_batches(spark, root, "sale_records", SALE_SCHEMA), "sale_id", "batch").select(*SALE_COLUMNS)
 
 
 def apply_product_batches(spark: SparkSession, batches: Iterable[tuple[int, DataFrame]], products: DataFrame,
                           root: str) -> DataFrame:
     """Keep per-product totals current batch by batch.
 
-    Sale ids already applied are remembered in a keyed id table, so a repeat
-    arriving in a later batch is not counted again.  Totals keep the exact
-    sum and are rounded to cents only when read."""
-    ledger = BatchLedger(spark, root)
-    totals = KeyedTable(spark, f"{root}/totals", "product_id", TOTALS_SCHEMA, hash_bucket("product_id", 16),
-                        ledger, "totals")
-    applied = KeyedTable(spark, f"{root}/applied_ids", "sale_id", IDS_SCHEMA, range_bucket("sale_id", SALE_ID_BUCKET),
-                         ledger, "applied_ids")
+    Each batch adds its own totals, without the lines that an earlier batch
+    already had.  Totals keep the exact sum and are rounded to cents only when
+    read."""
     for number, batch in batches:
-        if number in ledger.committed():
+        if batch_is_written(spark, root, "totals", number):
             continue
-        lines = batch.select("sale_id", "product_id", "quantity", "unit_price").dropDuplicates(["sale_id"]).persist()
-        seen = applied.read(applied.touched(lines))
-        fresh = lines.join(seen, "sale_id", "left_anti")
-        agg = fresh.join(products.select("product_id"), "product_id", "left_semi").groupBy("product_id").agg(
-            F.sum("quantity").alias("quantity"), F.sum(line_amount()).alias("raw_amount"))
-        wrote = {totals.name: totals.upsert(agg, number, combine=_add_totals),
-                 applied.name: applied.upsert(fresh.select("sale_id"), number)}
-        lines.unpersist()
-        ledger.commit(number, {"tables": wrote})
-    return totals.read().select(
-        "product_id", F.col("quantity").cast("bigint").alias("quantity"), round_money(F.col("raw_amount")).alias("amount"))
+        lines = batch.select("sale_id", "product_id", "quantity", "unit_price").dropDuplicates(["sale_id"])
+        fresh = not_in_earlier(lines, root, "applied", number)
+        write_batch(fresh.select("sale_id"), root, "applied", number)
+        write_batch(fresh.groupBy("product_id").agg(
+            F.sum("quantity").alias("quantity"), F.sum(line_amount()).alias("amount")), root, "totals", number)
+    totals = read_batches(spark, root, "totals", TOTALS_SCHEMA).groupBy("product_id").agg(
+        F.sum("quantity").cast("bigint").alias("quantity"), round_money(F.sum("amount")).alias("amount"))
+    return totals.join(products.select("product_id"), "product_id", "left_semi")
