@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_CALENDAR, Calendar, as_date
-from tallyhouse.operators.grains import select_grain
+from tallyhouse.operators.grains import NULL_PATTERNS, select_grain
 from tallyhouse.plans import dimensions as dims
 from tallyhouse.plans.dimensions import DIM_STORE_SQL
 from tallyhouse.plans.facts import STACKED_FACT_CTES, STACKED_FACT_EXACT_CTES, lazy_fact
@@ -150,8 +150,14 @@ def report_last_purchase_recency_exact(spark, source_dir, as_of=None, calendar:
 
 
 _DIM_STORE_CTE = f"dim_store AS ({DIM_STORE_SQL})"
-_DIM_DATE_CTE = """dim_date AS (SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS date
-  FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY) r(d))"""
+# A fact row's calendar key spells its day.
+_DAY = "strptime(date_key::VARCHAR, '%Y%m%d')::DATE"
+
+
+def _grain_by_nulls(grain: str) -> str:
+    """The rows that `select_grain` takes for a grain when it goes by nulls."""
+    return " AND ".join(f"{column} IS NULL" for column in NULL_PATTERNS[grain])
+
 
 # The product grain is added up per category; the category alone decides the type.
 SALES_BY_TYPE_CATEGORY_SQL = f"""WITH {STACKED_FACT_CTES},
@@ -162,33 +168,27 @@ kinds AS (SELECT type_id, type_name, unnest(members) AS category_id FROM (VALUES
 SELECT type_id, type_name, category_id, category_name, total_quantity, total_amount
 FROM sold JOIN kinds USING (category_id) JOIN categories USING (category_id)"""
 
-CUSTOMER_SPEND_SQL = f"""WITH {STACKED_FACT_CTES}
-SELECT customer_id, amount AS total_amount FROM fact WHERE grain = 'customer'"""
-
-CUSTOMER_SPEND_BY_NULLS_SQL = f"""WITH {STACKED_FACT_CTES}
-SELECT customer_id, amount AS total_amount FROM fact
-WHERE quantity IS NULL AND store_id IS NULL AND employee_id IS NULL AND date_key IS NULL"""
-
-_R3 = """SELECT v.employee_id, v.store_id, s.address, v.amount AS total_amount, v.quantity AS total_quantity
-FROM fact v LEFT JOIN dim_store s ON v.store_id = s.store_id"""
+_SPEND = "SELECT customer_id, amount AS total_amount FROM fact"
+CUSTOMER_SPEND_SQL = f"WITH {STACKED_FACT_CTES}\n{_SPEND} WHERE grain = 'customer'"
+CUSTOMER_SPEND_BY_NULLS_SQL = f"WITH {STACKED_FACT_CTES}\n{_SPEND} WHERE {_grain_by_nulls('customer')}"
 
-SALES_BY_EMPLOYEE_STORE_SQL = f"""WITH {STACKED_FACT_CTES}, {_DIM_STORE_CTE}
-{_R3} WHERE v.grain = 'employee_store'"""
 
-SALES_BY_EMPLOYEE_STORE_BY_NULLS_SQL = f"""WITH {STACKED_FACT_EXACT_CTES}, {_DIM_STORE_CTE}
-{_R3} WHERE v.product_id IS NULL AND v.date_key IS NULL AND v.customer_id IS NULL"""
+def _staff_sql(fact: str, rows: str) -> str:
+    return f"""WITH {fact}, {_DIM_STORE_CTE}
+SELECT employee_id, store_id, address, amount AS total_amount, quantity AS total_quantity
+FROM (FROM fact WHERE {rows}) LEFT JOIN dim_store USING (store_id)"""
 
-_R4 = """SELECT s.address, v.quantity AS visits, d.date
-FROM fact v LEFT JOIN dim_store s ON v.store_id = s.store_id LEFT JOIN dim_date d ON v.date_key = d.date_key
-WHERE v.grain = 'store_day'"""
 
-VISITS_BY_STORE_DAY_SQL = f"WITH {STACKED_FACT_CTES}, {_DIM_STORE_CTE}, {_DIM_DATE_CTE}\n{_R4}"
-VISITS_BY_STORE_DAY_EXACT_SQL = f"WITH {STACKED_FACT_EXACT_CTES}, {_DIM_STORE_CTE}, {_DIM_DATE_CTE}\n{_R4}"
+SALES_BY_EMPLOYEE_STORE_SQL = _staff_sql(STACKED_FACT_CTES, "grain = 'employee_store'")
+SALES_BY_EMPLOYEE_STORE_BY_NULLS_SQL = _staff_sql(STACKED_FACT_EXACT_CTES, _grain_by_nulls("employee_store"))
 
-_R5 = """SELECT d.date AS last_purchase_date, v.amount, v.customer_id,
-       CAST(CURRENT_DATE - d.date AS INTEGER) AS days_elapsed
-FROM fact v JOIN dim_date d ON v.date_key = d.date_key WHERE v.grain = 'last_purchase'"""
+_VISITS = f"""addresses_of AS (SELECT map_from_entries(list((store_id, address))) AS known FROM ({DIM_STORE_SQL}))
+SELECT known[store_id] AS address, quantity AS visits, {_DAY} AS date FROM fact, addresses_of WHERE grain = 'store_day'"""
+VISITS_BY_STORE_DAY_SQL = f"WITH {STACKED_FACT_CTES}, {_VISITS}"
+VISITS_BY_STORE_DAY_EXACT_SQL = f"WITH {STACKED_FACT_EXACT_CTES}, {_VISITS}"
 
 # `as_of` defaults to today, as in the query functions.
-LAST_PURCHASE_RECENCY_SQL = f"WITH {STACKED_FACT_CTES}, {_DIM_DATE_CTE}\n{_R5}"
-LAST_PURCHASE_RECENCY_EXACT_SQL = f"WITH {STACKED_FACT_EXACT_CTES}, {_DIM_DATE_CTE}\n{_R5}"
+_RECENCY = f"""SELECT {_DAY} AS last_purchase_date, amount, customer_id, date_diff('day', {_DAY}, CURRENT_DATE)::INTEGER AS days_elapsed
+FROM fact WHERE grain = 'last_purchase' AND date_key > 0"""
+LAST_PURCHASE_RECENCY_SQL = f"WITH {STACKED_FACT_CTES}\n{_RECENCY}"
+LAST_PURCHASE_RECENCY_EXACT_SQL = f"WITH {STACKED_FACT_EXACT_CTES}\n{_RECENCY}"
