@@ -4,6 +4,7 @@ import collections
 import functools
 import itertools
 import math
+import random
 import re
 import zlib
 
@@ -106,6 +107,27 @@ def test_shards_are_gapless_and_whole(docs):
     assert all(r.text_crc32 == zlib.crc32((TEXTS[r.doc_id] or "").encode()) for r in rows)
 
 
+@pytest.mark.parametrize("how", [{"depth": 3}, {"target": 6000}])
+def test_equal_texts_share_a_shard_and_shards_are_even(spark, how):
+    draw = random.Random(6)
+    texts = [f"text {k} " * draw.randint(1, 12) for k in range(900)]
+    texts += [t for t in texts[:60] for _ in range(3)] + ["common copy"] * 300 + [None, "", None, ""]
+    rows = [(k, t, draw.choice(["en", "de", "fr", None]), 1, "x") for k, t in enumerate(texts)]
+    found = shards.shard_documents(spark.createDataFrame(rows, SCHEMA), **how).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+    shards_of, sizes = collections.defaultdict(set), collections.Counter()
+    for r in found:
+        assert r.size == len((texts[r.doc_id] or "").encode()) + 1
+        shards_of[texts[r.doc_id] or ""].add(r.shard)
+        sizes[r.shard] += r.size
+    assert all(len(s) == 1 for s in shards_of.values())
+    assert sorted(sizes) == list(range(len(sizes)))
+    if "depth" in how:
+        assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) < 0.02 * sum(sizes.values())
+    else:
+        assert max(sizes.values()) <= 6000 and min(sizes.values()) > 2000
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(urls.RULES, "verdict string, host string, path string")
     wanted = {
@@ -189,8 +211,8 @@ def test_text_scores_match_word_counts(docs):
 
 
 def test_neighbours_with_copies_and_unusable_vectors(spark):
-    random = np.random.default_rng(3)
-    vectors = [random.standard_normal(6).tolist() for _ in range(60)] + [[1.0] * 6] * 12 + [None, [0.0] * 6, [float("nan")] * 6, [1.0, None] * 3]
+    draw = np.random.default_rng(3)
+    vectors = [draw.standard_normal(6).tolist() for _ in range(60)] + [[1.0] * 6] * 12 + [None, [0.0] * 6, [float("nan")] * 6, [1.0, None] * 3]
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     found = neighbours.nearest_vectors(rows, F.col("vec_id") % 10 == 0).collect()
     good = np.array(vectors[:72]) / np.linalg.norm(vectors[:72], axis=1)[:, None]
