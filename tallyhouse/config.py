@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -87,6 +89,21 @@ def remove_location(spark: SparkSession, path: str) -> None:
     _made.discard(path)
 
 
+@contextmanager
+def temporary_locations(spark: SparkSession) -> Iterator[None]:
+    """Deletes, on leaving, the folders that `new_location` named inside.
+
+    Write what is needed later to a location named before.  Other threads must
+    not name locations meanwhile.
+    """
+    before = set(_made)
+    try:
+        yield
+    finally:
+        for path in _made - before:
+            remove_location(spark, path)
+
+
 def stable_location(spark: SparkSession, *parts: str) -> str:
     """A fixed folder under the shared work root, reused across runs."""
     return "/".join([work_root(spark), "tallyhouse", *parts])
