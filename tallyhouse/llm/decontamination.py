@@ -16,8 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import new_location
+from tallyhouse.config import new_location, temporary_locations
 from tallyhouse.llm.arrow import LETTERS_DIGITS, gram_hashes, lower, mixed, text_slices, word_hashes, word_spans
+from tallyhouse.llm.rows import with_row_numbers, without_rows
 
 WINDOW = 10
 GRAM = 5
@@ -184,7 +185,16 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no benchmark passage was found."""
-    rows, spans = contaminated_spans(docs, items)
-    found = rows.join(spans.select("row").distinct(), "row", "left_semi").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows in which no benchmark passage was found.
+
+    Every row is judged by its text alone: ids may be missing or repeated, and
+    of repeated rows all stay or none.  Null and empty texts hold no passage.
+    Further columns are kept, whatever their names.
+    """
+    spark = docs.sparkSession
+    docs, row = with_row_numbers(docs)
+    path = new_location(spark, "contaminated-rows")
+    with temporary_locations(spark):
+        rows, spans = contaminated_spans(docs.select(F.col(row).alias("doc_id"), "text"), items)
+        rows.join(spans.select("row").distinct(), "row", "left_semi").select(F.col("doc_id").alias(row)).write.parquet(path)
+    return without_rows(docs, row, spark.read.schema(f"`{row}` long").parquet(path))

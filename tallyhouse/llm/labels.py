@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrow import text_slices
@@ -111,31 +111,29 @@ def learn(docs: DataFrame, labels: DataFrame, features: Featurizer, sample: int
                     batch.column(0).slice(row, end - row),
                     pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["positive", "features"])
 
-    found = docs.join(F.broadcast(chosen), "doc_id").select("positive", "text").mapInArrow(
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text").mapInArrow(
         extract, "positive int, features binary").collect()
     sides = {k: [np.frombuffer(r[1], "<u4") for r in found if r[0] == k] for k in (1, 0)}
     return fit(sides[1], sides[0], 0.5 if prior is None else prior)
 
 
-def scored(docs: DataFrame, classifier: Classifier, features: Featurizer) -> DataFrame:
-    """All columns of docs and `score`, the label's probability; null and empty texts get one too."""
-    columns = docs.columns
+def label_score(docs: DataFrame, classifier: Classifier, features: Featurizer) -> Column:
+    """The label's probability for each row of docs, from its text; null and empty texts get one too.
+
+    Only texts go to Python, and only scores come back.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
-    out = "score"
 
-    def score(batches):
-        for batch in batches:
-            found = [shared.value.score(*features(data, offsets), end - row)
-                     for row, end, data, offsets in text_slices(batch.column(batch.schema.get_field_index("text")))]
-            scores = np.concatenate(found) if found else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*columns, out])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        found = [shared.value.score(*features(data, offsets), end - row) for row, end, data, offsets in text_slices(texts)]
+        return pa.array(np.concatenate(found) if found else np.zeros(0), pa.float64())
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(score, f"{kept}, score double")
+    return score(docs["text"])
 
 
 def digest(docs: DataFrame, labels: DataFrame, features: Featurizer, held_out) -> DataFrame:
     """(doc_id, held_out, score, predicted) for all docs; held-out documents take no part in training."""
     classifier = learn(docs.where(~held_out), labels.where(~held_out), features)
-    found = scored(docs.select("doc_id", "text"), classifier, features)
-    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    found = docs.select("doc_id", held_out.alias("held_out"), label_score(docs, classifier, features).alias("score"))
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

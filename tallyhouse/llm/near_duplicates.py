@@ -30,8 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.config import new_location
+from tallyhouse.config import new_location, temporary_locations
 from tallyhouse.llm.arrow import SPACES, binary_column, gram_hashes, lower, mixed, text_slices, values_of, word_hashes, word_spans
+from tallyhouse.llm.rows import with_row_numbers, without_rows
 from tallyhouse.operators.graph import connected_components
 
 WORDS = 5
@@ -321,9 +322,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest id of their group."""
-    groups = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """The first row of each group of near duplicates.
+
+    Every row counts for itself: of repeated rows one stays, and rows without a
+    doc_id are treated like others.  Rows whose text is null or without words
+    all stay.  Further columns are kept, whatever their names.
+    """
+    spark = docs.sparkSession
+    docs, row = with_row_numbers(docs)
+    path = new_location(spark, "repeated-rows")
+    with temporary_locations(spark):
+        groups = near_duplicate_groups(docs.select(F.col(row).alias("doc_id"), "text"))
+        groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row)).write.parquet(path)
+    return without_rows(docs, row, spark.read.schema(f"`{row}` long").parquet(path))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.config import new_location
 from tallyhouse.llm.arrow import binary_column
+from tallyhouse.llm.rows import free_name
 from tallyhouse.llm.tokens import END_ID, default_vocabulary, read_vocabulary, token_batches
 
 CAPACITY = 4096
@@ -112,7 +113,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     columns = pieces.columns
-    part, nth, base = "_part", "_nth", "_base"
+    if taken := {"sequence_id", "offset"} & {c.lower() for c in columns}:
+        raise ValueError(f"rows already have a column {sorted(taken)}")
+    part, nth, base = (free_name(columns, name) for name in ("_part", "_nth", "_base"))
 
     def number(batches):
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)

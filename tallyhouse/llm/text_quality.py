@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrow import SPACES, word_hashes, word_spans
-from tallyhouse.llm.labels import digest, learn, scored
+from tallyhouse.llm.labels import digest, label_score, learn
 
 STEPS = 32
 
@@ -40,9 +40,13 @@ def style_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that are more likely good than not; labels is (doc_id, label)."""
-    found = scored(docs, learn(docs, labels, style_features), style_features)
-    return found.where(F.col("score") >= threshold).select(*docs.columns)
+    """The rows that are more likely good than not; labels is (doc_id, label).
+
+    Every row is judged by its text alone: ids may be missing or repeated, and of
+    repeated rows all stay or none.  A null text is judged as an empty one.
+    Further columns are kept, whatever their names.
+    """
+    return docs.where(label_score(docs, learn(docs, labels, style_features), style_features) >= threshold)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

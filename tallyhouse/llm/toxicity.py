@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrow import LETTERS_DIGITS, lower, word_hashes, word_spans
-from tallyhouse.llm.labels import FEATURES, digest, learn, scored
+from tallyhouse.llm.labels import FEATURES, digest, label_score, learn
 
 STEM_BYTES = (4, 5, 6)
 
@@ -27,9 +27,13 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that are more likely clean than toxic; labels is (doc_id, label)."""
-    found = scored(docs, learn(docs, labels, word_features), word_features)
-    return found.where(F.col("score") < threshold).select(*docs.columns)
+    """The rows that are more likely clean than toxic; labels is (doc_id, label).
+
+    Every row is judged by its text alone: ids may be missing or repeated, and of
+    repeated rows all stay or none.  A null text is judged as an empty one.
+    Further columns are kept, whatever their names.
+    """
+    return docs.where(label_score(docs, learn(docs, labels, word_features), word_features) < threshold)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -228,7 +228,8 @@ def test_classifier_learns_from_positives_and_unlabelled_text(spark):
     rows = [(i, f"plain words {i % 7} " + ("vile" if i % 5 == 0 else "nice")) for i in range(400)] + [(400, None), (401, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     known = docs.where("doc_id < 200").select("doc_id", F.expr("int(doc_id % 5 = 0)").alias("label"))
-    scores = {r.doc_id: r.score for r in labels.scored(docs, labels.learn(docs, known, toxicity.word_features), toxicity.word_features).collect()}
+    score = labels.label_score(docs, labels.learn(docs, known, toxicity.word_features), toxicity.word_features)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", score.alias("score")).collect()}
     assert len(scores) == 402 and all(0 <= s <= 1 for s in scores.values())
     assert all((scores[i] > 0.5) == (i % 5 == 0) for i in range(200, 400))
 
