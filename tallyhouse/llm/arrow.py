@@ -7,6 +7,7 @@ making a Python object for each word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 # Bytes of text that are worked on at once; only a single longer text exceeds it.
 SLICE_BYTES = 1 << 20
 
+_LIBC = ctypes.CDLL(None)
+
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS_DIGITS = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -23,6 +26,14 @@ _STEP = 0x9E3779B97F4A7C15  # odd, so that its powers can be divided out again
 _MASK = (1 << 64) - 1
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system: Python workers outlive their tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(_LIBC, "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets from 0) of runs of rows; a null text is empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -41,6 +52,7 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    _give_back_memory()
 
 
 def lower(data: np.ndarray) -> np.ndarray:

@@ -28,6 +28,8 @@ from tallyhouse.llm.rows import free_name
 from tallyhouse.llm.tokens import END_ID, default_vocabulary, read_vocabulary, token_batches
 
 CAPACITY = 4096
+# Bytes of text that are tokenized at once.
+SLICE_BYTES = 2 << 20
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -164,7 +166,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
     A null or empty text is one piece that holds the end id.
     """
     def cut(batches):
-        for doc_ids, ids, offsets in token_batches(batches, vocabulary, end_id):
+        for doc_ids, ids, offsets in token_batches(batches, vocabulary, end_id, SLICE_BYTES):
             sizes = np.diff(offsets)
             many = -(-sizes // capacity)
             rows = np.repeat(np.arange(len(sizes)), many)

@@ -119,11 +119,11 @@ def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarr
     return out, offsets
 
 
-def token_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int):
+def token_batches(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, slice_bytes: int = TOKEN_SLICE_BYTES):
     """(documents' ids, all token ids, offsets) for runs of documents."""
     encode = encoder(vocabulary)
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(1), TOKEN_SLICE_BYTES):
+        for row, end, data, offsets in text_slices(batch.column(1), slice_bytes):
             ids, counts = encode(data, offsets)
             yield batch.column(0).slice(row, end - row), *with_end(ids, counts, end_id)
 
