@@ -189,9 +189,15 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 
 def pack_corpus(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece of every document with its checksum and its place in a sequence."""
-    pieces = document_pieces(docs, vocabulary, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    """Every piece of every document with its checksum and its place in a sequence.
+
+    Pieces are stored without their ids before they are numbered, so that no
+    task needs a second Python worker beside the one that holds the vocabulary.
+    """
+    path = new_location(docs.sparkSession, "document-pieces")
+    pieces = document_pieces(docs, vocabulary, capacity).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces.write.parquet(path)
+    return pack(docs.sparkSession.read.schema(pieces.schema).parquet(path), capacity)
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
