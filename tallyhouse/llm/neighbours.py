@@ -57,6 +57,9 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1.  Powers of two are taken out first, so that squares of extreme components stay in range."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, initial=0))
+    vectors = np.ldexp(vectors, -exponents[:, None])
     return vectors / np.sqrt((vectors * vectors).sum(1))[:, None]
 
 

@@ -224,6 +224,13 @@ def test_neighbours_with_copies_and_unusable_vectors(spark):
     assert len(found) == 40 and hits >= 36
 
 
+def test_vectors_of_any_length_have_exact_cosines():
+    vectors = np.array([[1e-170, 2e-170], [1e200, 2e200], [5e-324, 1e-323], [3.0, 4.0], [-1.7e308, 1.7e308]])
+    unit = neighbours._unit(vectors)
+    assert unit[:3] == pytest.approx(np.tile([1 / 5**0.5, 2 / 5**0.5], (3, 1)))
+    assert unit[3].tolist() == [0.6, 0.8] and unit[4] == pytest.approx([-0.5**0.5, 0.5**0.5])
+
+
 def test_classifier_learns_from_positives_and_unlabelled_text(spark):
     rows = [(i, f"plain words {i % 7} " + ("vile" if i % 5 == 0 else "nice")) for i in range(400)] + [(400, None), (401, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
