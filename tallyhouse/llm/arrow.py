@@ -12,10 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Bytes of text that are worked on at once; only a single longer text exceeds it.
 SLICE_BYTES = 1 << 20
 
+# Bytes of a batch on its way to or from a Python worker; only a single longer row exceeds it.
+BATCH_BYTES = 4 << 20
+
 _LIBC = ctypes.CDLL(None)
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -26,6 +30,15 @@ _STEP = 0x9E3779B97F4A7C15  # odd, so that its powers can be divided out again
 _MASK = (1 << 64) - 1
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session pass columns to Python in batches of at most BATCH_BYTES.
+
+    An executor holds each task's batch several times over, in the JVM and in
+    its worker.  Spark reads the setting when a query runs, so it stays set.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def _give_back_memory() -> None:
     """Return freed memory to the system: Python workers outlive their tasks and would keep it."""
     pa.default_memory_pool().release_unused()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import new_location, temporary_locations
-from tallyhouse.llm.arrow import LETTERS_DIGITS, gram_hashes, lower, mixed, text_slices, word_hashes, word_spans
+from tallyhouse.llm.arrow import LETTERS_DIGITS, gram_hashes, lower, mixed, text_slices, use_small_batches, word_hashes, word_spans
 from tallyhouse.llm.rows import with_row_numbers, without_rows
 
 WINDOW = 10
@@ -122,6 +122,7 @@ def contaminated_spans(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, Da
     items): words of the document that match, as a half-open range.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     path = new_location(spark, "benchmark-marks")
     benchmark_marks(items).write.parquet(path)
     known = spark.read.schema("mark long, size int, around array<long>, items array<string>").parquet(path)

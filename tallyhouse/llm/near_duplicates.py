@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import new_location, temporary_locations
-from tallyhouse.llm.arrow import SPACES, binary_column, gram_hashes, lower, mixed, text_slices, values_of, word_hashes, word_spans
+from tallyhouse.llm.arrow import SPACES, binary_column, gram_hashes, lower, mixed, text_slices, use_small_batches, values_of, word_hashes, word_spans
 from tallyhouse.llm.rows import with_row_numbers, without_rows
 from tallyhouse.operators.graph import connected_components
 
@@ -271,6 +271,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     that repeat an id share its group.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = new_location(spark, name)

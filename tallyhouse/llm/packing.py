@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.config import new_location
-from tallyhouse.llm.arrow import binary_column
+from tallyhouse.llm.arrow import binary_column, use_small_batches
 from tallyhouse.llm.rows import free_name
 from tallyhouse.llm.tokens import END_ID, default_vocabulary, read_vocabulary, token_batches
 
@@ -178,6 +178,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
                 binary_column(ids.astype("<u4"), np.concatenate([[0], np.cumsum(length)])),
             ], ["doc_id", "piece", "start", "length", "ids"])
 
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
