@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrow import text_slices
+from tallyhouse.config import new_location, temporary_locations
+from tallyhouse.llm.arrow import binary_column, text_slices, use_small_batches, values_of
 
 # Documents of each kind, positive and unlabelled, that training reads at most.
 SAMPLE = 8000
@@ -40,9 +41,33 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400,
+def telling_features(examples: DataFrame, n_p: int, n_u: int) -> np.ndarray:
+    """The KEPT features, ascending, whose shares differ most surely between positive and unlabelled examples.
+
+    Examples are (positive, features); there are n_p positive and n_u unlabelled ones.
+    Features in fewer than five examples say nothing and are left out.
+    """
+    def count(batches):
+        seen = np.zeros((2, FEATURES), np.int64)
+        for batch in batches:
+            features, offsets = values_of(batch.column(1), "<u4")
+            positive = np.repeat(batch.column(0).to_numpy(), np.diff(offsets))
+            for k in (0, 1):
+                seen[k] += np.bincount(features[positive == k], minlength=FEATURES)
+        used = np.flatnonzero(seen.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, seen[1, used], seen[0, used])], ["feature", "in_p", "in_u"])
+
+    share = f"(in_p + in_u + 1) / {n_p + n_u + 2}D"
+    lift = F.expr(f"abs(in_p / {n_p}D - in_u / {n_u}D) / sqrt({share} * (1 - {share}) * (1 / {n_p}D + 1 / {n_u}D))")
+    counts = examples.mapInArrow(count, "feature long, in_p long, in_u long").groupBy("feature").agg(
+        F.sum("in_p").alias("in_p"), F.sum("in_u").alias("in_u"))
+    best = counts.where("in_p + in_u >= 5").orderBy(lift.desc(), "feature").limit(KEPT).select("feature")
+    return np.sort(np.array([r[0] for r in best.collect()], np.int64))
+
+
+def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], kept: np.ndarray, prior: float, steps: int = 400,
         rate: float = 0.05, decay: float = 1e-4) -> Classifier:
-    """A classifier from the distinct features of each example.
+    """A classifier over the kept features; examples hold the places of their features among those.
 
     Without positives or unlabelled texts every text gets the prior.
     """
@@ -52,15 +77,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     if not positive or not unlabelled:
         return Classifier(weights, bias)
     n_p, n_u = len(positive), len(unlabelled)
-    in_p = np.bincount(np.concatenate(positive), minlength=FEATURES)
-    in_u = np.bincount(np.concatenate(unlabelled), minlength=FEATURES)
-    share = (in_p + in_u + 1) / (n_p + n_u + 2)
-    lift = np.abs(in_p / n_p - in_u / n_u) / np.sqrt(share * (1 - share) * (1 / n_p + 1 / n_u))
-    lift[in_p + in_u < 5] = 0
-    kept = np.sort(np.argsort(-lift, kind="stable")[:KEPT])
-    place = np.full(FEATURES, -1)
-    place[kept] = np.arange(len(kept))
-    columns = [c[c >= 0] for c in (place[x] for x in (*positive, *unlabelled))]
+    columns = [*positive, *unlabelled]
     rows, cols = np.repeat(np.arange(n_p + n_u), [len(c) for c in columns]), np.concatenate(columns)
     w, b = np.zeros(len(kept)), bias
     moment = [np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)]
@@ -91,8 +108,11 @@ def learn(docs: DataFrame, labels: DataFrame, features: Featurizer, sample: int
     Only rows with label 1 are used as labelled examples; the unlabelled ones
     are drawn from `docs`, whatever their label.  The share of 1 among all
     labels estimates the prior.  Both samples take the documents with the
-    smallest hashes, at most `sample` of each.
+    smallest hashes, at most `sample` of each.  Only their KEPT most telling
+    features come to the driver.
     """
+    spark = docs.sparkSession
+    use_small_batches(spark)
     known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
     prior = known.agg(F.avg("label")).first()[0]
     nth = F.xxhash64("doc_id")
@@ -111,10 +131,27 @@ def learn(docs: DataFrame, labels: DataFrame, features: Featurizer, sample: int
                     batch.column(0).slice(row, end - row),
                     pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["positive", "features"])
 
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text").mapInArrow(
-        extract, "positive int, features binary").collect()
-    sides = {k: [np.frombuffer(r[1], "<u4") for r in found if r[0] == k] for k in (1, 0)}
-    return fit(sides[1], sides[0], 0.5 if prior is None else prior)
+    with temporary_locations(spark):
+        path = new_location(spark, "examples")
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text").mapInArrow(
+            extract, "positive int, features binary").write.parquet(path)
+        examples = spark.read.schema("positive int, features binary").parquet(path)
+        sizes = dict(examples.groupBy("positive").count().collect())
+        kept = telling_features(examples, sizes[1], sizes[0]) if len(sizes) == 2 else np.zeros(0, np.int64)
+        place = np.full(FEATURES, -1, np.int32)
+        place[kept] = np.arange(len(kept))
+
+        def keep(batches):
+            for batch in batches:
+                features, offsets = values_of(batch.column(1), "<u4")
+                places = place[features]
+                ends = np.concatenate([[0], np.cumsum(places >= 0)])[offsets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), binary_column(places[places >= 0].astype("<u2"), ends)], ["positive", "places"])
+
+        found = examples.mapInArrow(keep, "positive int, places binary").collect()
+    sides = {k: [np.frombuffer(r[1], "<u2") for r in found if r[0] == k] for k in (1, 0)}
+    return fit(sides[1], sides[0], kept, 0.5 if prior is None else prior)
 
 
 def label_score(docs: DataFrame, classifier: Classifier, features: Featurizer) -> Column:
@@ -122,6 +159,7 @@ def label_score(docs: DataFrame, classifier: Classifier, features: Featurizer) -
 
     Only texts go to Python, and only scores come back.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     @F.arrow_udf("double")
