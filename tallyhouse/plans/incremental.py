@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import line_amount, round_money
 from tallyhouse.operators.joins import latest_per_key
 from tallyhouse.schemas import SOURCE_SCHEMAS
-from tallyhouse.sources.batches import batch_is_written, not_in_earlier, read_batches, write_batch
+from tallyhouse.sources.batches import batch_is_written, read_batches, write_batch, write_new_lines
 
 SALE_COLUMNS = [f.name for f in SOURCE_SCHEMAS["sale_records"].fields]
 SALE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SOURCE_SCHEMAS["sale_records"].fields)
@@ -39,9 +39,7 @@ def apply_product_batches(spark: SparkSession, batches: Iterable[tuple[int, Data
     for number, batch in batches:
         if batch_is_written(spark, root, "totals", number):
             continue
-        lines = batch.select("sale_id", "product_id", "quantity", "unit_price").dropDuplicates(["sale_id"])
-        fresh = not_in_earlier(lines, root, "applied", number)
-        write_batch(fresh.select("sale_id"), root, "applied", number)
+        fresh = write_new_lines(batch.select("sale_id", "product_id", "quantity", "unit_price"), root, "applied", number)
         write_batch(fresh.groupBy("product_id").agg(
             F.sum("quantity").alias("quantity"), F.sum(line_amount()).alias("amount")), root, "totals", number)
     totals = read_batches(spark, root, "totals", TOTALS_SCHEMA).groupBy("product_id").agg(

@@ -21,13 +21,13 @@ SALE_COLUMNS = [f.name for f in SOURCE_SCHEMAS["sale_records"].fields]
 
 # Sale validation -----------------------------------------------------------
 
-def _flag_unknown(df: DataFrame, parent: DataFrame, col: str, flag: str) -> DataFrame:
-    """Adds `flag`: the line's `col` is null or missing from `parent`.
+def _flag_unknown(df: DataFrame, lines: DataFrame, parent: DataFrame, col: str, flag: str) -> DataFrame:
+    """Adds `flag` to df, made from `lines`: the line's `col` is null or missing from `parent`.
 
     The missing keys are found among the lines' distinct keys first; that
     set is usually tiny, so `join_small` broadcasts it after checking its
     size and the lines are not shuffled for this lookup."""
-    missing = df.select(col).distinct().join(parent.select(col), col, "left_anti").withColumn("_m", F.lit(True))
+    missing = lines.select(col).distinct().join(parent.select(col), col, "left_anti").withColumn("_m", F.lit(True))
     out = join_small(df, missing, col, "left")
     return out.withColumn(flag, F.col("_m").isNotNull() | F.col(col).isNull()).drop("_m")
 
@@ -35,9 +35,9 @@ def _flag_unknown(df: DataFrame, parent: DataFrame, col: str, flag: str) -> Data
 def sale_status(lines: DataFrame, customers: DataFrame, products: DataFrame, employees: DataFrame,
                 calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The first rule each (deduplicated) line breaks, or 'accepted'."""
-    df = _flag_unknown(lines, customers, "customer_id", "_uc")
-    df = _flag_unknown(df, products, "product_id", "_up")
-    df = _flag_unknown(df, employees, "employee_id", "_ue")
+    df = _flag_unknown(lines, lines, customers, "customer_id", "_uc")
+    df = _flag_unknown(df, lines, products, "product_id", "_up")
+    df = _flag_unknown(df, lines, employees, "employee_id", "_ue")
     day = sale_day("sold_at")
     status = (
         F.when(F.col("quantity").isNull() | F.col("unit_price").isNull(), "null_value")
