@@ -95,3 +95,13 @@ def test_alike_labels_equal_all_pairs(spark):
     want = {(a, b, texts[a], texts[b], d) for a, b in itertools.combinations(sorted(plain), 2) if (d := edits(plain[a], plain[b])) <= 2}
     found = [tuple(r) for r in labels.alike_labels(table).collect()]
     assert len(found) == len(set(found)) and set(found) == want
+
+
+def test_trips_are_sorted_in_more_tasks_when_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(visits, "TASK_CHECKOUTS", 3)
+    lines = spark.createDataFrame([(n, n, 1, 1, T(2024, 1, 1), D(1), D(1)) for n in range(90)], SOURCE_SCHEMAS["sale_records"])
+    asked = []
+    lookup = visits.latest_before
+    monkeypatch.setattr(visits, "latest_before", lambda *a, parts=None, **kw: asked.append(parts) or lookup(*a, parts=parts, **kw))
+    assert visits.shopping_trips(lines, spark.createDataFrame([(1, 1)], "employee_id long, store_id long")).count() == 90
+    assert asked == [30, 30]
