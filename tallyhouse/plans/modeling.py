@@ -29,6 +29,7 @@ from tallyhouse.config import work_root
 from tallyhouse.functions import fold_name, line_amount, product_type, sale_day
 from tallyhouse.operators.lines import identified, place_at_store, sale_lines
 from tallyhouse.sources import open_source
+from tallyhouse.sources.sinks import store_once
 
 
 # Store visit forecast ------------------------------------------------------
@@ -88,7 +89,7 @@ SEGMENT_FEATURES = ["recency_days", "frequency", "log_monetary", "food_share", "
 
 def customer_features(lines: DataFrame, products: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recency, frequency, spend and product-type shares per identified customer."""
-    people = identified(lines)
+    people = store_once(identified(lines), "identified-lines")
     day = sale_day("sold_at")
     base = people.groupBy("customer_id").agg(
         F.max(day).alias("last_day"), F.count_distinct(day).alias("frequency"),
@@ -120,6 +121,7 @@ def segment_customers(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=40),
     ])
+    features = store_once(features, "customer-features")  # read by every step of the fit
     model = pipeline.fit(features)
     return model.transform(features).select(
         "customer_id", F.col("segment").cast("int"), "recency_days", "frequency", "monetary",

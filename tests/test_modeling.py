@@ -70,3 +70,7 @@ def test_category_suggestions_on_tables(spark, sf001):
     unmapped = products.where(~F.col("category_id").between(1, 8)).count()
     assert len(out) == unmapped
     assert all(1 <= r["suggested_category_id"] <= 8 and 0 < r["confidence"] <= 1 for r in out)
+
+
+def test_segments_are_fitted_on_stored_features(spark, sf0001):
+    assert any("customer-features" in file for file in M.customer_segments(spark, sf0001).inputFiles())
