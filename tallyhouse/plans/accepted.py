@@ -21,6 +21,7 @@ from tallyhouse.plans.reports import published_reports
 from tallyhouse.plans.warehouse import build_tables, publish_tables, stage_tables
 from tallyhouse.schemas import LOAD_TABLES, WAREHOUSE_KEYS, WAREHOUSE_MAX_LENGTH, WAREHOUSE_UNIQUE
 from tallyhouse.sources import RunStore, open_source
+from tallyhouse.sources.sinks import store_once
 
 # The columns that each report adds up: a quantity and an amount.
 REPORT_TOTALS = {
@@ -86,8 +87,8 @@ def load_accepted(spark: SparkSession, source_dir: str, root: str | None = None,
         judged = store.read(run_id, f"_judged/{name}")
         store.write(run_id, f"_set_aside/{name}", judged.where("reason is not null"))
         kept[name] = judged.where("reason is null").drop("reason")
-    store.write(run_id, "_judged/sale_lines", lines_with_reason(
-        sale_lines(copies.table("sale_records"), LINE_COLUMNS), copies.table("employees"), kept))
+    lines = store_once(sale_lines(copies.table("sale_records"), LINE_COLUMNS), "staged-lines")
+    store.write(run_id, "_judged/sale_lines", lines_with_reason(lines, copies.table("employees"), kept))
     judged = store.read(run_id, "_judged/sale_lines")
     store.write(run_id, "_set_aside/sale_lines", judged.where("reason is not null"))
     lines = judged.where("reason is null").drop("reason")

@@ -41,3 +41,10 @@ def test_rejections_carry_over_to_sale_lines(spark, tmp_path):
         "report_sales_by_type_category": (2, 9, D("1048.02")), "report_customer_spend": (3, None, D("1048.01")),
         "report_sales_by_employee_store": (2, 9, D("1048.01")), "report_visits_by_store_day": (5, 6, None),
         "report_last_purchase_recency": (3, None, D("13.02"))}
+
+
+def test_lines_are_judged_from_one_stored_copy(spark, tmp_path, monkeypatch):
+    judge, read = accepted.lines_with_reason, []
+    monkeypatch.setattr(accepted, "lines_with_reason", lambda lines, *rest: read.extend(lines.inputFiles()) or judge(lines, *rest))
+    accepted.load_accepted(spark, write(spark, base_tables(), str(tmp_path / "src")), root=str(tmp_path / "wh"))
+    assert read and all("staged-lines" in file for file in read)
