@@ -15,6 +15,7 @@ from tallyhouse.operators.ranking import assign_identity
 from tallyhouse.operators.sequential import running_max_before
 from tallyhouse.schemas import SOURCE_SCHEMAS
 from tallyhouse.sources import open_source
+from tallyhouse.sources.sinks import store_once
 
 SALE_COLUMNS = [f.name for f in SOURCE_SCHEMAS["sale_records"].fields]
 
@@ -58,9 +59,8 @@ def split_sale_records(sale_records: DataFrame, customers: DataFrame, products:
     and each further copy is quarantined as 'duplicate'.
     """
     others = [c for c in SALE_COLUMNS if c != "sale_id"]
-    work_root(sale_records.sparkSession)
-    counted = sale_records.groupBy("sale_id").agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
+    counted = store_once(sale_records.groupBy("sale_id").agg(
+        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies")), "counted-lines")
     judged = sale_status(counted, customers, products, employees, calendar)
     accepted = judged.where(F.col("status") == "accepted").select(*SALE_COLUMNS)
     rejected = judged.where(F.col("status") != "accepted").select(*SALE_COLUMNS, "status")

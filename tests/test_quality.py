@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.operators.ranking import assign_identity, count_beyond
 from tallyhouse.operators.sequential import running_max_before
 from tallyhouse.plans import quality as Q
+from tallyhouse.sources import open_source
 from tests.oracle import assert_same_bag
 
 CASES = [
@@ -75,3 +76,10 @@ def test_assign_identity_start_and_step(spark):
     pos = {k: i for i, k in enumerate(order)}
     for r in got:
         assert r["line_no"] == 10 + pos[(r["t"], r["id"])] * 5
+
+
+def test_validated_lines_are_grouped_once_and_stored(spark, sf0001):
+    src = open_source(spark, sf0001)
+    accepted, quarantined = Q.split_sale_records(*[src.table(t) for t in ("sale_records", "customers", "products", "employees")])
+    for part in (accepted, quarantined):
+        assert part.inputFiles() and all("counted-lines" in file for file in part.inputFiles())
