@@ -6,10 +6,10 @@ importance is the entropy of what its pages show there, mostly of the text and
 a little of the number of blocks: a menu says the same on every page, an article
 does not.  Unimportant branches are removed from each page.
 
-Markup that says what it is settles a branch before any counting.  Elements
-such as `nav` and `footer`, and classes such as `ad`, have no importance; an
-`article` or `main` element is kept whole but for these, and is then all that
-is kept of its page.
+Markup that says what it is outweighs the counting.  Elements such as `nav` and
+`footer`, and classes such as `ad`, never enter the tree.  In the tree of pages
+with an `article` or `main` element, branches inside it have full importance
+and the others none; in that of the other pages, entropy decides.
 """
 
 from __future__ import annotations
@@ -24,11 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.config import new_location
 from tallyhouse.llm.urls import url_host
+from tallyhouse.operators.joins import join_small
+from tallyhouse.sources.sinks import store_once
 
 # Branches of less importance are removed, and what the number of blocks weighs in it.
 LEAST, SHAPE_WEIGHT = 0.4, 0.1
+# Up to so many pages with removed blocks are sent to every task; more are joined by a shuffle.
+REMOVED_ROWS = 100_000
 
 # Elements whose content is never running text of the page.
 FURNITURE = set("head nav header footer aside form menu dialog template noscript iframe object svg button select".split())
@@ -52,7 +55,7 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-_STAGED = "row long, page_id long, url string, site string, page long, text string, blocks array<struct<branch:string,text:string>>"
+_STAGED = "row long, page_id long, url string, site string, page long, blocks array<struct<branch:string,declared:boolean,text:string>>"
 
 
 def _style(tag: str, attributes: str) -> tuple[str, bool]:
@@ -112,41 +115,44 @@ def page_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
 
 
 def _stage(batches):
-    """Pages with declared main text get their text; of the others all blocks are kept."""
+    """The blocks of every page, numbered pages, and a digest by which equal pages are known."""
     task, row = TaskContext.get().partitionId() << 33, 0
-    kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string())]))
+    kind = pa.list_(pa.struct([("branch", pa.string()), ("declared", pa.bool_()), ("text", pa.string())]))
     for batch in batches:
-        texts, undecided, digests = [], [], []
+        pages, digests = [], []
         for page in batch.column(3).to_pylist():
             blocks = list(page_blocks(page or ""))
-            main = [text for _, declared, text in blocks if declared]
-            decided = bool(main) or not blocks
-            texts.append("\n".join(main) if decided else None)
-            undecided.append(None if decided else [{"branch": branch, "text": text} for branch, _, text in blocks])
-            digests.append(None if decided else int.from_bytes(blake2b(page.encode(), digest_size=8).digest(), "little", signed=True))
+            declares = any(main for _, main, _ in blocks)
+            pages.append([{"branch": branch, "declared": main if declares else None, "text": text} for branch, main, text in blocks])
+            digests.append(int.from_bytes(blake2b((page or "").encode(), digest_size=8).digest(), "little", signed=True))
         yield pa.RecordBatch.from_arrays([
-            pa.array(range(task + row, task + row + len(texts)), pa.int64()), *batch.columns[:3], pa.array(digests, pa.int64()),
-            pa.array(texts, pa.string()), pa.array(undecided, kind)], ["row", "page_id", "url", "site", "page", "text", "blocks"])
-        row += len(texts)
+            pa.array(range(task + row, task + row + len(pages)), pa.int64()), *batch.columns[:3], pa.array(digests, pa.int64()),
+            pa.array(pages, kind)], ["row", "page_id", "url", "site", "page", "blocks"])
+        row += len(pages)
 
 
 def branch_importance(blocks: DataFrame) -> DataFrame:
-    """(site, branch, importance) from blocks of text: site, page, branch, text.
+    """(site, branch, declared, importance) from blocks of text: site, page, branch, declared, text.
 
-    Entropies are relative to the largest that so many pages can have.  Equal
-    pages count once, and a branch on a single page has importance 1.
+    `declared` tells whether a block is in what its page declares as main text,
+    and is null on pages that declare none; it parts the branches of the two
+    kinds of pages and outweighs entropy.  Entropies are relative to the largest
+    that so many pages can have.  Equal pages count once, and a branch on a
+    single page has importance 1.
     """
-    shown = blocks.groupBy("site", "branch", "page").agg(
+    style = ["site", "branch", "declared"]
+    shown = blocks.groupBy(*style, "page").agg(
         F.count("*").alias("shape"), F.sum(F.xxhash64("text").cast("decimal(20,0)")).alias("text"))
 
     def entropy(column):
-        return shown.groupBy("site", "branch", column).agg(F.count("*").alias("n")).groupBy("site", "branch").agg(
+        return shown.groupBy(*style, column).agg(F.count("*").alias("n")).groupBy(*style).agg(
             F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated")).select(
-            "site", "branch", F.when(F.col("pages") == 1, 1.0).otherwise(
-                1 - F.col("repeated") / (F.col("pages") * F.log("pages"))).alias(f"{column}_entropy"))
+            *style, F.when(F.col("pages") == 1, 1.0).otherwise(
+                1 - F.col("repeated") / (F.col("pages") * F.log("pages"))).alias("entropy"), F.lit(column).alias("of"))
 
-    return entropy("text").join(entropy("shape"), ["site", "branch"]).select("site", "branch", (
-        (1 - SHAPE_WEIGHT) * F.col("text_entropy") + SHAPE_WEIGHT * F.col("shape_entropy")).alias("importance"))
+    weight = F.when(F.col("of") == "text", 1 - SHAPE_WEIGHT).otherwise(SHAPE_WEIGHT)
+    return entropy("text").unionByName(entropy("shape")).groupBy(*style).agg(F.sum(weight * F.col("entropy")).alias("entropy")).select(
+        *style, F.coalesce(F.col("declared").cast("double"), "entropy").alias("importance"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -156,19 +162,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     has an empty text.  Pages with a null or unusual address form one site.
     Repeated rows each give a row.
     """
-    spark = pages.sparkSession
-    path = new_location(spark, "page-blocks")
-    pages.select(F.col("page_id").cast("long"), "url", url_host(F.col("url")).alias("site"), "html").mapInArrow(
-        _stage, _STAGED).write.parquet(path)
-    staged = spark.read.schema(_STAGED).parquet(path)
-    blocks = staged.where("text is null").select("row", "site", "page", F.posexplode("blocks").alias("nth", "block")).select(
+    staged = store_once(pages.select(F.col("page_id").cast("long"), "url", url_host(F.col("url")).alias("site"), "html").mapInArrow(
+        _stage, _STAGED), "page-blocks")
+    blocks = staged.select("row", "site", "page", F.posexplode("blocks").alias("nth", "block")).select(
         "row", "site", "page", "nth", "block.*")
-    removed = branch_importance(blocks).where(F.col("importance") < LEAST)
-    kept = blocks.join(removed, ["site", "branch"], "left_anti").groupBy("row").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("nth", "text")))["text"], "\n").alias("text"))
-    return staged.where("text is not null").select("page_id", "url", "text").unionByName(
-        staged.where("text is null").drop("text").join(kept, "row", "left").select(
-            "page_id", "url", F.coalesce("text", F.lit("")).alias("text")))
+    unimportant = branch_importance(blocks).where(F.col("importance") < LEAST).select(
+        "site", "branch", F.col("declared").alias("_declared"))
+    # Only the places of removed blocks are joined to the pages, so texts stay where they are while these are few.
+    removed = join_small(blocks.select("row", "site", "nth", "branch", "declared"), unimportant, ["site", "branch"]).where(
+        F.col("declared").eqNullSafe(F.col("_declared"))).groupBy("row").agg(F.collect_list("nth").alias("removed"))
+    kept = F.filter("blocks", lambda block, nth: ~F.coalesce(F.array_contains("removed", nth), F.lit(False)))
+    return join_small(staged, removed, "row", "left", limit=REMOVED_ROWS).select(
+        "page_id", "url", F.array_join(F.transform(kept, lambda block: block["text"]), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

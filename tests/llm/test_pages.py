@@ -35,6 +35,25 @@ def test_sites_tell_their_own_furniture(spark):
     assert found[220] == "All the news\nReport 1 from town\nmore\nPrinted since 1900"
 
 
+def test_tree_holds_the_branches_of_all_pages(spark, monkeypatch):
+    seen, importance = [], pages.branch_importance
+
+    def kept(blocks):
+        seen.append({tuple(r) for r in importance(blocks).collect()})
+        return importance(blocks)
+
+    monkeypatch.setattr(pages, "branch_importance", kept)
+    declared, plain = "<p>Outside</p><article><p>Report</p><p>Same</p></article>", "<p>Outside</p>"
+    found = extract(spark, [("http://a.example/1", declared), ("http://a.example/2", declared + " "), ("http://a.example/3", plain)])
+    assert found == {0: "Report\nSame", 1: "Report\nSame", 2: "Outside"}
+    assert seen == [{("a.example", "/p", False, 0.0), ("a.example", "/article/p", True, 1.0), ("a.example", "/p", None, 1.0)}]
+
+
+def test_pages_with_many_removed_blocks_are_joined_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(pages, "REMOVED_ROWS", 2)
+    test_sites_tell_their_own_furniture(spark)
+
+
 def test_very_long_and_broken_pages():
     assert [t for *_, t in pages.page_blocks("<p>" + "word " * 300_000)] == ["word " * 299_999 + "word"]
     assert [t for *_, t in pages.page_blocks("a" + "<p x='" * 20_000)] == ["a"]
